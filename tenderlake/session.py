@@ -45,3 +45,37 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for tables one run writes."""
     return f"{checkpoint_root(spark).rstrip('/')}/tenderlake-{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Clusters normally ship it with ``--py-files``; when the workers cannot import it yet, a zip of
+    the package is written to the shared checkpoint folder and added to the application.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if not os.path.isdir(local_root):
+        return
+    target = os.path.join(local_root, f"tenderlake-pkg-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(pkg_dir):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    assert importlib.util.find_spec("tenderlake") is not None
+    spark.sparkContext.addPyFile(target)
