@@ -10,8 +10,6 @@ from tenderlake.operators import pages, rollup
 from tenderlake.schemas import CONTRACT_COLUMNS
 from tenderlake.sources.tables import load
 
-WORKLIST_AWARD = "PIID%3A%22{award}%22"
-WORKLIST_IDV = "+REF_IDV_PIID%3A%22{idv}%22"
 AWARD_SEARCH_PATH = "/search/award/all/?firm="
 CONTRACT_PAGE_SIZE = 30
 AWARD_PAGE_SIZE = 10
@@ -212,3 +210,36 @@ def extract_awards(links: DataFrame, parsed_awards: DataFrame) -> DataFrame:
 def award_page_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Award facts of each award search result that names the searched company."""
     return extract_awards(award_search_links(spark, base_dir), parsed_award_pages(spark, base_dir))
+
+
+# ---------------------------------------------------------------- streaming runs over the landed tables
+
+def _stream_source(base_dir: str, name: str) -> str:
+    # A one-character glob makes the landed file a file-stream source of its own.
+    return f"{base_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
+def contract_page_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contract pages extracted by the streaming job until all landed fetches are processed."""
+    from tenderlake.session import work_dir
+    from tenderlake.streaming import pages as streams
+
+    root = work_dir(spark, "contract-stream")
+    query = streams.start_contract_page_stream(spark, _stream_source(base_dir, "contract_pages"), f"{root}/table",
+                                               f"{root}/rejects", f"{root}/checkpoint")
+    query.awaitTermination()
+    return streams.read_stream_table(spark, f"{root}/table").select(
+        "fetch_id", "award_id", "mod_number", "url", "legal_business_name", "total_obligated_amount")
+
+
+def award_page_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Award pages extracted by the streaming job against the static search links."""
+    from tenderlake.session import work_dir
+    from tenderlake.streaming import pages as streams
+
+    root = work_dir(spark, "award-stream")
+    query = streams.start_award_page_stream(spark, _stream_source(base_dir, "award_pages"),
+                                            award_search_links(spark, base_dir), f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/table").select(
+        "keyword", "page_id", "url", "agency", "award_year", "amount")
