@@ -143,17 +143,18 @@ def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float
     out = resolved[0]
     for part in resolved[1:]:
         out = out.unionByName(part)
-    if complete:
-        # Queries left after the last round score 0 against every candidate, so the earliest
-        # candidate (one value) wins; an empty query equals an empty key (score 100) if one exists.
-        first = candidates.agg(F.min_by("cid", "ord").alias("c"), F.min_by(
-            F.when(F.col("k") == "", F.col("cid")), F.when(F.col("k") == "", F.col("ord"))).alias("e")).first()
-        if first is not None and first["c"] is not None:
-            zero = pending.select("qid", F.lit(first["c"]).alias("cid"), F.lit(0).alias("score"))
-            empty_cid = first["e"] if first["e"] is not None else first["c"]
-            empties = queries.filter(F.length("q") == 0).select(
-                "qid", F.lit(empty_cid).alias("cid"), F.lit(100 if first["e"] is not None else 0).alias("score"))
-            out = out.unionByName(zero).unionByName(empties)
+    # Queries left after the last round score 0 against every candidate, so the earliest
+    # candidate (one value) wins; an empty query equals an empty key (score 100) if one exists.
+    first = candidates.agg(F.min_by("cid", "ord").alias("c"), F.min_by(
+        F.when(F.col("k") == "", F.col("cid")), F.when(F.col("k") == "", F.col("ord"))).alias("e")).first()
+    if first is not None and first["c"] is not None:
+        empty_cid = first["e"] if first["e"] is not None else first["c"]
+        empty_score = 100 if first["e"] is not None else 0
+        if complete or empty_score > thresholds[-1]:
+            out = out.unionByName(queries.filter(F.length("q") == 0).select(
+                "qid", F.lit(empty_cid).alias("cid"), F.lit(empty_score).alias("score")))
+        if complete:
+            out = out.unionByName(pending.select("qid", F.lit(first["c"]).alias("cid"), F.lit(0).alias("score")))
     return out
 
 
