@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from tenderlake.functions.similarity import ratio_udf
 from tenderlake.session import checkpoint_root, ship_package
 
-FULL_THRESHOLDS = [99.5, 90.5, 70.5, 50.5, 0.5]
-ACCEPT_THRESHOLDS = [99.5, 90.5, 70.5]
+FULL_THRESHOLDS = [99.5, 70.5, 0.5]
+ACCEPT_THRESHOLDS = [99.5, 70.5]
 # Candidate-prefix rows per token above which the token's rows are spread over several join tasks.
 SALT_ROWS = 2000
 MAX_SALT = 64
@@ -47,14 +47,15 @@ def token_frequencies(candidates: DataFrame, text: str) -> DataFrame:
 
 
 def sorted_tokens(df: DataFrame, id_col: str, text: str, freqs: DataFrame) -> DataFrame:
-    """``df`` plus ``toks``: its tokens sorted by (frequency among candidates, token)."""
-    exploded = df.select(id_col, F.explode(char_tokens(F.col(text))).alias("token"))
+    """``df`` (id, text, ...) plus ``toks``: its tokens sorted by (frequency among candidates, token)."""
+    others = [c for c in df.columns if c not in (id_col, text)]
+    exploded = df.select(id_col, text, *others, F.explode_outer(char_tokens(F.col(text))).alias("token"))
     ranked = exploded.join(freqs, "token", "left").select(
-        id_col, F.struct(F.coalesce(F.col("freq"), F.lit(0)).alias("f"), F.col("token").alias("t")).alias("ft"))
-    lists = ranked.groupBy(id_col).agg(F.array_sort(F.collect_list("ft")).alias("_ft"))
-    return (df.join(lists, id_col, "left")
-            .withColumn("toks", F.coalesce(F.transform("_ft", lambda x: x["t"]), F.array().cast("array<string>")))
-            .drop("_ft"))
+        id_col, text, *others,
+        F.when(F.col("token").isNotNull(),
+               F.struct(F.coalesce(F.col("freq"), F.lit(0)).alias("f"), F.col("token").alias("t"))).alias("ft"))
+    lists = ranked.groupBy(id_col, text, *others).agg(F.array_sort(F.collect_list("ft")).alias("_ft"))
+    return lists.withColumn("toks", F.transform("_ft", lambda x: x["t"])).drop("_ft")
 
 
 def prefix(toks: Column, length: Column, threshold: float) -> Column:
@@ -64,27 +65,32 @@ def prefix(toks: Column, length: Column, threshold: float) -> Column:
     return F.slice(toks, 1, F.least(keep, F.size(toks)).cast("int"))
 
 
-def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+def hot_tokens(freqs: DataFrame) -> DataFrame:
+    """Tokens held by more than SALT_ROWS candidates and the number of salts that splits them."""
+    return (freqs.filter(F.col("freq") > SALT_ROWS)
+            .select("token", F.least(F.ceil(F.col("freq") / SALT_ROWS), F.lit(MAX_SALT)).cast("int").alias("n_salt")))
+
+
+def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float,
+                    salts: DataFrame | None = None) -> DataFrame:
     """Distinct (qid, cid, q, k, ord, bound) pairs sharing a prefix token at ``threshold``.
 
     ``bound`` = 200 * (shared character occurrences) / (|q| + |k|) >= 100 * ratio, computed in the
     JVM; every pair with bound >= threshold is among the rows returned.
     """
-    q_pre = queries.select("qid", "q", F.col("toks").alias("q_toks"),
-                           F.explode(prefix(F.col("toks"), F.length("q"), threshold)).alias("token"))
-    c_pre = candidates.select("cid", "k", "ord", F.col("toks").alias("k_toks"),
-                              F.explode(prefix(F.col("toks"), F.length("k"), threshold)).alias("token"))
-    salts = (c_pre.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("n") > SALT_ROWS)
-             .select("token", F.least(F.ceil(F.col("n") / SALT_ROWS), F.lit(MAX_SALT)).cast("int").alias("n_salt")))
+    q_pre = queries.select("qid", F.explode(prefix(F.col("toks"), F.length("q"), threshold)).alias("token"))
+    c_pre = candidates.select("cid", F.explode(prefix(F.col("toks"), F.length("k"), threshold)).alias("token"))
+    if salts is None:
+        salts = hot_tokens(c_pre.groupBy("token").agg(F.count(F.lit(1)).alias("freq")))
     c_salted = (c_pre.join(salts, "token", "left")
                 .withColumn("salt", F.pmod(F.xxhash64("cid"), F.coalesce(F.col("n_salt"), F.lit(1))).cast("int"))
                 .drop("n_salt"))
     q_salted = (q_pre.join(salts, "token", "left")
                 .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)))
                 .drop("n_salt"))
-    pairs = (q_salted.join(c_salted, ["token", "salt"])
-             .select("qid", "cid", "q", "k", "ord", "q_toks", "k_toks").dropDuplicates(["qid", "cid"]))
+    ids = q_salted.join(c_salted, ["token", "salt"]).select("qid", "cid").distinct()
+    pairs = (ids.join(queries.select("qid", "q", F.col("toks").alias("q_toks")), "qid")
+             .join(candidates.select("cid", "k", "ord", F.col("toks").alias("k_toks")), "cid"))
     overlap = F.size(F.array_intersect("q_toks", "k_toks"))
     bound = F.lit(200.0) * overlap / (F.length("q") + F.length("k"))
     return pairs.select("qid", "cid", "q", "k", "ord", bound.alias("bound"))
@@ -101,10 +107,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def prepare(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Attach sorted tokens to queries (qid, q) and candidates (cid, k, ord)."""
-    freqs = token_frequencies(candidates, "k")
-    return sorted_tokens(queries, "qid", "q", freqs), sorted_tokens(candidates, "cid", "k", freqs)
+def prepare(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sorted tokens of queries (qid, q) and candidates (cid, k, ord), and the hot tokens to salt."""
+    candidates = _cut(candidates)
+    freqs = _cut(token_frequencies(candidates, "k"))
+    return (sorted_tokens(queries, "qid", "q", freqs), sorted_tokens(candidates, "cid", "k", freqs),
+            hot_tokens(freqs))
 
 
 def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float] | None = None,
@@ -121,20 +129,20 @@ def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float
     thresholds = (FULL_THRESHOLDS if complete else ACCEPT_THRESHOLDS) if thresholds is None else thresholds
     if complete and thresholds[-1] != 0.5:
         thresholds = [*thresholds, 0.5]
-    q_tok, c_tok = prepare(queries, candidates)
+    q_tok, c_tok, salts = prepare(queries, candidates)
     c_tok = _cut(c_tok)
     pending = _cut(q_tok.filter(F.length("q") > 0))
     resolved: list[DataFrame] = []
     carry = None
     previous = None
     for t in thresholds:
-        pairs = candidate_pairs(pending, c_tok, t).filter(F.col("bound") >= t)
+        pairs = candidate_pairs(pending, c_tok, t, salts).filter(F.col("bound") >= t)
         if previous is not None:
             pairs = pairs.filter(F.col("bound") < previous)
         scored = pairs.select("qid", "cid", ratio_udf("q", "k").alias("score"), "ord")
         if carry is not None:
             scored = scored.unionByName(carry)
-        best = _cut(_best(scored))
+        best = _best(scored).cache()
         done = best.filter(F.col("score") >= math.floor(t) + 1)
         resolved.append(done.select("qid", "cid", "score"))
         carry = best.filter(F.col("score") < math.floor(t) + 1)
@@ -164,7 +172,7 @@ def threshold_pairs(keys: DataFrame, min_score: int) -> DataFrame:
     t = min_score - 0.5
     base = keys.select(F.col("id").alias("qid"), F.col("k").alias("q"))
     cands = keys.select(F.col("id").alias("cid"), F.col("k").alias("k"), F.col("id").alias("ord"))
-    q_tok, c_tok = prepare(base, cands)
-    pairs = candidate_pairs(q_tok, _cut(c_tok), t).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
+    q_tok, c_tok, salts = prepare(base, cands)
+    pairs = candidate_pairs(q_tok, _cut(c_tok), t, salts).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
     scored = pairs.withColumn("score", ratio_udf("q", "k"))
     return scored.filter(F.col("score") >= min_score).select(F.col("q").alias("a"), F.col("k").alias("b"), "score")
