@@ -94,11 +94,11 @@ def weighted_ratio(a: str, b: str) -> int:
     base = ratio(a, b)
     length_ratio = max(len(a), len(b)) / min(len(a), len(b))
     if length_ratio < 1.5:
-        return int(round(max(base, 0.95 * token_sort_ratio(a, b), 0.95 * token_set_ratio(a, b))))
+        return int(round(max(base, token_sort_ratio(a, b) * 0.95, token_set_ratio(a, b) * 0.95)))
     scale = 0.6 if length_ratio > 8 else 0.9
-    return int(round(max(base, scale * partial_ratio(a, b),
-                         0.95 * scale * token_sort_ratio(a, b, partial=True),
-                         0.95 * scale * token_set_ratio(a, b, partial=True))))
+    return int(round(max(base, partial_ratio(a, b) * scale,
+                         token_sort_ratio(a, b, partial=True) * 0.95 * scale,
+                         token_set_ratio(a, b, partial=True) * 0.95 * scale)))
 
 
 SCORERS = {

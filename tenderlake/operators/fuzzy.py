@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.similarity import ratio_udf
-from tenderlake.session import checkpoint_root, ship_package
+from tenderlake.session import cut_lineage, ship_package
 
 FULL_THRESHOLDS = [99.5, 70.5, 0.5]
 ACCEPT_THRESHOLDS = [99.5, 70.5]
@@ -103,8 +103,7 @@ def _best(scored: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def prepare(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -11,16 +11,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions import similarity
 from tenderlake.functions.names import drop_latin1, match_key, normalize_name
-from tenderlake.operators import cleaning
+from tenderlake.operators import cleaning, topk
 from tenderlake.plans import matching, pages
 from tenderlake.plans.contracts import clean_mods
 from tenderlake.schemas import AWARD_COLUMNS, AWARD_HEADERS
-from tenderlake.session import ship_package
+from tenderlake.session import cut_lineage
 from tenderlake.sources.tables import load
 
 _NULL = F.lit(None).cast("string")
@@ -133,19 +132,18 @@ def review_candidates(dump: DataFrame) -> DataFrame:
         .withColumn("cand_p", match_key(drop_latin1("candidate")))
 
 
-def ranked_candidates(void: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
+def ranked_candidates(void: DataFrame, candidates: DataFrame, k: int = 5, complete: bool = True,
+                      thresholds: list[float] | None = None) -> DataFrame:
     """Top ``k`` candidates per void firm by the weighted scorer (ties: candidate in code-point order).
 
-    Every candidate is scored against every void firm, as the ranking requires; the firms are
-    only those without any award, and the top-k is cut per firm by a window group limit.
+    The exact pruned top-k of ``tenderlake.operators.topk``: only pairs that can reach a firm's
+    top k are scored, never every firm against every candidate.
     """
-    ship_package(void.sparkSession)
-    firms = void.select("firm", match_key(drop_latin1(normalize_name("firm"))).alias("firm_p"))
-    pairs = firms.crossJoin(candidates)
-    scored = pairs.select("firm", "candidate", "company",
-                          similarity.weighted_prepared_udf("firm_p", "cand_p").alias("score"))
-    w = Window.partitionBy("firm").orderBy(F.desc("score"), F.asc("candidate"))
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    firms = void.select(F.col("firm").alias("qid"), match_key(drop_latin1(normalize_name("firm"))).alias("q")).distinct()
+    ranked = topk.top_k(firms, candidates.select(F.col("candidate").alias("cid"), F.col("cand_p").alias("k")),
+                        k=k, thresholds=thresholds, complete=complete)
+    return ranked.join(candidates.select(F.col("candidate").alias("cid"), "company"), "cid").select(
+        F.col("qid").alias("firm"), F.col("cid").alias("candidate"), "company", "score", "rank")
 
 
 def void_top5_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,37 +161,21 @@ def wide_candidates(ranked: DataFrame, void: DataFrame, k: int = 5) -> DataFrame
 
 def void_candidate_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """For firms without any award, the five most similar dump company names for manual review."""
-    void = void_firms(spark, base_dir)
+    void = cut_lineage(void_firms(spark, base_dir))
     ranked = ranked_candidates(void, review_candidates(load(spark, base_dir, "award_dump")))
     return wide_candidates(ranked, void)
 
 
 def void_firm_candidates_blocked(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Faster review candidates: only names sharing at least one word with the firm are scored.
+    """Faster review candidates: one pruning round only, so only names sharing a word with the firm
+    or nearly all of its characters are scored.
 
-    Word blocking is an equi-join on words; words held by many candidates are salted. Candidates
-    sharing no word are not considered, so a candidate list can be shorter than the exhaustive one.
+    A firm with fewer than five such names gets a shorter list, and a listed name may be outranked
+    by an unscored one; the exhaustive table is void_candidate_table.
     """
-    ship_package(spark)
-    void = void_firms(spark, base_dir)
-    candidates = review_candidates(load(spark, base_dir, "award_dump"))
-    firms = void.select("firm", match_key(drop_latin1(normalize_name("firm"))).alias("firm_p"))
-    f_words = firms.select("firm", "firm_p", F.explode(F.array_distinct(F.split("firm_p", " +"))).alias("word"))
-    c_words = candidates.select("candidate", "company", "cand_p",
-                                F.explode(F.array_distinct(F.split("cand_p", " +"))).alias("word"))
-    f_words, c_words = f_words.filter(F.col("word") != ""), c_words.filter(F.col("word") != "")
-    salts = (c_words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 2000)
-             .select("word", F.least(F.ceil(F.col("n") / 2000), F.lit(64)).cast("int").alias("n_salt")))
-    c_s = c_words.join(salts, "word", "left").withColumn(
-        "salt", F.pmod(F.xxhash64("candidate"), F.coalesce("n_salt", F.lit(1))).cast("int")).drop("n_salt")
-    f_s = f_words.join(salts, "word", "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.coalesce("n_salt", F.lit(1)) - 1))).drop("n_salt")
-    pairs = f_s.join(c_s, ["word", "salt"]).select("firm", "firm_p", "candidate", "company", "cand_p") \
-        .dropDuplicates(["firm", "candidate"])
-    scored = pairs.select("firm", "candidate", "company",
-                          similarity.weighted_prepared_udf("firm_p", "cand_p").alias("score"))
-    w = Window.partitionBy("firm").orderBy(F.desc("score"), F.asc("candidate"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 5)
+    void = cut_lineage(void_firms(spark, base_dir))
+    ranked = ranked_candidates(void, review_candidates(load(spark, base_dir, "award_dump")),
+                               complete=False, thresholds=[85.5])
     return wide_candidates(ranked, void)
 
 
