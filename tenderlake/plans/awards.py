@@ -20,9 +20,10 @@ from tenderlake.plans import matching, pages
 from tenderlake.plans.contracts import clean_mods
 from tenderlake.schemas import AWARD_COLUMNS, AWARD_HEADERS
 from tenderlake.session import cut_lineage
-from tenderlake.sources.tables import load
+from tenderlake.sources.tables import load, write_table
 
-_NULL = F.lit(None).cast("string")
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def firm_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def firm_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 def awards_for_keywords(keywords: DataFrame, extracted: DataFrame) -> DataFrame:
     """Firm rows with their extracted awards; placeholders for no keyword or no awards."""
     no_kw = keywords.filter(F.col("keyword").isNull() | (F.col("keyword") == "")).select(
-        "firm", *[_NULL.alias(c) for c in AWARD_COLUMNS[1:]])
+        "firm", *[_null().alias(c) for c in AWARD_COLUMNS[1:]])
     with_kw = keywords.filter(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
     found = with_kw.join(extracted, "keyword", "left").select(
         "firm", F.col("keyword").alias("company"), F.col("award_year").alias("year"), "agency", "amount", "program",
@@ -53,8 +54,9 @@ def firm_awards_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return awards_for_keywords(firm_keywords(spark, base_dir), pages.award_page_extraction(spark, base_dir))
 
 
-def is_special(year: Column = F.col("year"), company: Column = F.col("company")) -> Column:
+def is_special(year: str = "year", company: str = "company") -> Column:
     """Names a company but has no award year: to be backfilled from the dump."""
+    year, company = F.col(year), F.col(company)
     return company.isNotNull() & (company != "") & (year.isNull() | (year == ""))
 
 
@@ -88,12 +90,21 @@ def firm_award_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return award_backfill(spark, base_dir)
 
 
+def export_awards(table: DataFrame) -> DataFrame:
+    """The award table under its export headers, in export order."""
+    return table.select(*[F.col(c).alias(AWARD_HEADERS[c]) for c in AWARD_COLUMNS])
+
+
+def award_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The final award table as the export writes it."""
+    return export_awards(firm_award_table(spark, base_dir))
+
+
 def write_award_table(spark: SparkSession, base_dir: str, table_path: str, rejects_path: str) -> None:
     """Write the award table with its export headers, and the specials no dump row could fill."""
     table, rejects = backfill(firm_awards_join(spark, base_dir), load(spark, base_dir, "award_dump"))
-    table.select(*[F.col(c).alias(AWARD_HEADERS[c]) for c in AWARD_COLUMNS]).write.mode("overwrite") \
-        .option("header", True).csv(table_path)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    write_table(export_awards(table), table_path, "csv")
+    write_table(rejects, rejects_path)
 
 
 def missing_firms(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tenderlake.functions.missing import null_missing
 from tenderlake.functions.names import drop_latin1, match_key, normalize_name
 from tenderlake.operators import cleaning, rollup
 from tenderlake.schemas import CONTRACT_MODS
-from tenderlake.sources.tables import load, read_table
+from tenderlake.sources.tables import load, read_table, write_table
 
 ROLLUP_HEAD = ["award_id", "ref_idv_id", "mod_count", "total_obligated_amount", "signed_date", "description"]
 
@@ -107,11 +107,7 @@ def contract_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_rollup(rolled: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the aggregate table: key and rollup columns first, sorted by award_id, ref_idv_id."""
     out = rolled.select(*ROLLUP_HEAD, *[c for c in rolled.columns if c not in ROLLUP_HEAD])
-    writer = out.orderBy("award_id", "ref_idv_id").write.mode("overwrite")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
+    write_table(out.orderBy("award_id", "ref_idv_id"), path, fmt)
 
 
 def ordered_distinct_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.missing import null_missing
 from tenderlake.operators import pages, rollup
 from tenderlake.schemas import CONTRACT_COLUMNS
-from tenderlake.sources.tables import load
+from tenderlake.sources.tables import load, write_table
 
 AWARD_SEARCH_PATH = "/search/award/all/?firm="
 CONTRACT_PAGE_SIZE = 30
@@ -58,14 +58,24 @@ def contract_page_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_records(spark, base_dir).select("fetch_id", *CONTRACT_COLUMNS)
 
 
+def export_contracts(valid: DataFrame) -> DataFrame:
+    """Records as exported: the 28 columns in record order, headers with '-' for '_', and the
+    description without the characters spreadsheet sheets reject."""
+    return valid.select(*[(pages.export_description(F.col(c)) if c == "description" else F.col(c))
+                          .alias(c.replace("_", "-")) for c in CONTRACT_COLUMNS])
+
+
+def contract_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The contract table as the export writes it, one row per usable page fetch."""
+    return export_contracts(valid_records(spark, base_dir))
+
+
 def write_contract_table(records: DataFrame, table_path: str, rejects_path: str, fmt: str = "parquet") -> None:
-    """Write the contract table (28 columns in record order, export-safe description) and the rejects."""
-    valid = records.filter("valid").select(
-        *[pages.export_description(F.col(c)).alias(c) if c == "description" else F.col(c) for c in CONTRACT_COLUMNS])
+    """Write the exported contract table and the rejects with their reasons."""
+    valid = export_contracts(records.filter("valid"))
     rejected = records.filter(~F.col("valid")).select("fetch_id", "reason")
-    for df, path in ((valid, table_path), (rejected, rejects_path)):
-        writer = df.write.mode("overwrite")
-        (writer.option("header", True).csv(path) if fmt == "csv" else writer.parquet(path))
+    write_table(valid, table_path, fmt)
+    write_table(rejected, rejects_path)
 
 
 def latest_page_fetch(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to ``path`` (replacing it) as parquet, or as csv with a header row.
+
+    The csv writer keeps leading and trailing blanks (Spark trims them by default), because some
+    exported fields, such as the award type, are padded text.
+    """
+    writer = df.write.mode("overwrite")
+    if fmt == "parquet":
+        writer.parquet(path)
+    elif fmt == "csv":
+        (writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
