@@ -16,7 +16,7 @@ from tenderlake.functions.names import match_key, match_key_ascii, normalize_nam
 from tenderlake.operators import cleaning, fuzzy
 from tenderlake.plans.contracts import clean_mods
 from tenderlake.session import ship_package
-from tenderlake.sources.tables import load
+from tenderlake.sources.tables import load, write_table
 
 ACCEPT_SCORE = 95
 LOCATION_SCORE = 70
@@ -145,6 +145,15 @@ def resume_match_table(spark: SparkSession, base_dir: str, partial: DataFrame) -
     return table.select("legal_business_name", "city", "state", "best_company", "score", "search_keyword")
 
 
+def resume_match_table_at(spark: SparkSession, base_dir: str, partial_path: str, out_path: str) -> DataFrame:
+    """Read the partial match table a stopped run left at ``partial_path``, complete it, write the
+    completed table to ``out_path`` (a new folder: a table is never rewritten while being read)
+    and return it as written."""
+    table = resume_match_table(spark, base_dir, spark.read.parquet(partial_path))
+    write_table(table, out_path)
+    return spark.read.parquet(out_path)
+
+
 def legacy_award_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each vendor's best company joined to all dump awards of that company; unmatched vendors appended."""
     mods = clean_mods(spark, base_dir).select("legal_business_name").filter(F.col("legal_business_name").isNotNull())
