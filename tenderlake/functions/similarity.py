@@ -5,8 +5,8 @@ M = characters matched by repeatedly taking the longest common block (earliest i
 and recursing left and right of it. It is not symmetric: a is the query. The other scorers build
 on it: partial (best window of the longer name aligned at each matching block), token_sort (words
 sorted), token_set (shared and differing word sets), and the weighted best-of scorer that ranks
-review candidates. ``ratio_if_reachable`` skips the full score when difflib's cheap upper bound
-already rules a pair out; the pruned join in ``tenderlake.operators.fuzzy`` relies on it.
+review candidates. ``ratio_if_reachable`` skips the full score when difflib's cheap upper bounds
+already rule a pair out.
 """
 
 from __future__ import annotations
@@ -114,7 +114,9 @@ def _udf(fn):
     @F.pandas_udf(T.IntegerType())
     def score(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([fn(x, y) for x, y in zip(a, b)], dtype="int32")
-    return score
+    # Non-deterministic only to the optimizer: a filter on the score then never copies the scorer
+    # into a second evaluation.
+    return score.asNondeterministic()
 
 
 def ratio_if_reachable(a: str, b: str, threshold: float) -> int:
@@ -129,11 +131,6 @@ def ratio_if_reachable(a: str, b: str, threshold: float) -> int:
     return int(round(100 * m.ratio()))
 
 
-@F.pandas_udf(T.IntegerType())
-def ratio_if_reachable_udf(a: pd.Series, b: pd.Series, threshold: pd.Series) -> pd.Series:
-    return pd.Series([ratio_if_reachable(x, y, t) for x, y, t in zip(a, b, threshold)], dtype="int32")
-
-
 ratio_udf = _udf(ratio)
 partial_ratio_udf = _udf(SCORERS["partial_ratio"])
 token_sort_ratio_udf = _udf(SCORERS["token_sort_ratio"])

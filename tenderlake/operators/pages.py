@@ -92,11 +92,35 @@ def parse_award_html(html: pd.Series) -> pd.DataFrame:
     return _frame([page_fields.parse_award_page(h) for h in html], AWARD_PARSE)
 
 
+# Parsing is costly, so each page must be parsed once. Marked non-deterministic, the parsers are
+# neither inlined into filters on their output nor pushed below a repartition, where they would run
+# a second time.
+parse_contract_html = parse_contract_html.asNondeterministic()
+parse_search_html = parse_search_html.asNondeterministic()
+parse_award_search_html = parse_award_search_html.asNondeterministic()
+parse_award_html = parse_award_html.asNondeterministic()
+
+
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` over at least as many tasks as the session has cores.
+
+    Parsing runs in Python per page. A landed file read as fewer splits than cores (a single row
+    group, say) would parse on few cores, so only then are its rows dealt round-robin over more
+    tasks, one shuffle of the raw pages. A large input already has more splits than cores and is
+    left as it is; so is a stream.
+    """
+    if pages.isStreaming:
+        return pages
+    n = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(n) if pages.rdd.getNumPartitions() < n else pages
+
+
 # ---------------------------------------------------------------- contract detail pages
 
 def parse_contract_pages(pages: DataFrame) -> DataFrame:
     """Landed contract pages with their parsed fields as top-level columns (html dropped)."""
     ship_package(pages.sparkSession)
+    pages = spread_pages(pages)
     keep = [c for c in pages.columns if c != "html"]
     parsed = pages.select(*keep, parse_contract_html("html").alias("_p"))
     fields = [F.col("_p")[f].alias("p_" + f) for f in CONTRACT_PARSE.fieldNames() if f != "no_value"]
@@ -181,6 +205,7 @@ def export_description(c: Column) -> Column:
 
 def parse_search_pages(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
+    pages = spread_pages(pages)
     keep = [c for c in pages.columns if c != "html"]
     return pages.select(*keep, parse_search_html("html").alias("_p")).select(*keep, "_p.*")
 
@@ -210,6 +235,7 @@ def search_index(pairs: DataFrame) -> DataFrame:
 
 def parse_award_search_pages(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
+    pages = spread_pages(pages)
     keep = [c for c in pages.columns if c != "html"]
     return pages.select(*keep, parse_award_search_html("html").alias("_p")).select(*keep, "_p.*")
 
@@ -223,6 +249,7 @@ def award_search_links(parsed: DataFrame) -> DataFrame:
 
 def parse_award_pages(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
+    pages = spread_pages(pages)
     keep = [c for c in pages.columns if c != "html"]
     return pages.select(*keep, parse_award_html("html").alias("_p")).select(*keep, "_p.*")
 
