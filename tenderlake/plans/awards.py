@@ -19,7 +19,7 @@ from tenderlake.operators import cleaning, topk
 from tenderlake.plans import matching, pages
 from tenderlake.plans.contracts import clean_mods
 from tenderlake.schemas import AWARD_COLUMNS, AWARD_HEADERS
-from tenderlake.session import cut_lineage
+from tenderlake.session import cut_lineage, work_dir
 from tenderlake.sources.tables import load, write_table
 
 def _null() -> Column:
@@ -80,14 +80,17 @@ def backfill(table: DataFrame, dump: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def award_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The award table with placeholders lacking a year replaced by the dump's awards of that company."""
-    table, _ = backfill(firm_awards_join(spark, base_dir), load(spark, base_dir, "award_dump"))
+    """The award table with placeholders lacking a year replaced by the dump's awards of that
+    company; the specials no dump row could fill are written as rejects to a fresh run folder."""
+    table, rejects = backfill(firm_awards_join(spark, base_dir), load(spark, base_dir, "award_dump"))
+    write_table(rejects, work_dir(spark, "backfill-rejects"))
     return table
 
 
-def firm_award_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def backfilled_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every award of each matched firm, placeholders kept, specials backfilled from the dump."""
-    return award_backfill(spark, base_dir)
+    table, _ = backfill(firm_awards_join(spark, base_dir), load(spark, base_dir, "award_dump"))
+    return table
 
 
 def export_awards(table: DataFrame) -> DataFrame:
@@ -95,16 +98,26 @@ def export_awards(table: DataFrame) -> DataFrame:
     return table.select(*[F.col(c).alias(AWARD_HEADERS[c]) for c in AWARD_COLUMNS])
 
 
-def award_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The final award table as the export writes it."""
-    return export_awards(firm_award_table(spark, base_dir))
-
-
-def write_award_table(spark: SparkSession, base_dir: str, table_path: str, rejects_path: str) -> None:
-    """Write the award table with its export headers, and the specials no dump row could fill."""
+def write_award_table(spark: SparkSession, base_dir: str, table_path: str, rejects_path: str) -> DataFrame:
+    """Write the award table with its export headers (csv), and the specials no dump row could fill;
+    returns the table under its own column names."""
     table, rejects = backfill(firm_awards_join(spark, base_dir), load(spark, base_dir, "award_dump"))
+    table = cut_lineage(table)
     write_table(export_awards(table), table_path, "csv")
     write_table(rejects, rejects_path)
+    return table
+
+
+def firm_award_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every award of each matched firm, placeholders kept, specials backfilled from the dump; the
+    table and its rejects are written to a fresh run folder."""
+    root = work_dir(spark, "award-table")
+    return write_award_table(spark, base_dir, f"{root}/awards", f"{root}/rejects")
+
+
+def award_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The final award table as the export writes it."""
+    return export_awards(backfilled_table(spark, base_dir))
 
 
 def missing_firms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,13 +133,13 @@ def void_rows(table: DataFrame) -> Column:
 
 def void_firms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Firms with at least one award-table row that carries nothing but the firm name."""
-    table = firm_award_table(spark, base_dir)
+    table = backfilled_table(spark, base_dir)
     return table.filter(void_rows(table)).select("firm").distinct()
 
 
 def firm_award_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vendor: award-table rows, real awards, distinct contracts, and whether it is void."""
-    table = firm_award_table(spark, base_dir)
+    table = backfilled_table(spark, base_dir)
     real = F.col("year").isNotNull() & (F.col("year") != "")
     contract = F.when(F.col("contract_id") != "", F.col("contract_id"))
     return table.groupBy("firm").agg(
@@ -195,7 +208,7 @@ def run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     from tenderlake.plans import contracts
 
     records = pages.contract_records(spark, base_dir)
-    match = matching.firm_match_table(spark, base_dir)
+    match = matching.built_match_table(spark, base_dir)
     measures = [
         ("pages_read", load(spark, base_dir, "contract_pages")),
         ("records_extracted", records.filter("valid")),
@@ -203,7 +216,7 @@ def run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         ("contracts", contracts.contract_rollup(spark, base_dir)),
         ("firms", match),
         ("firms_accepted", match.filter(F.col("search_keyword").isNotNull() & (F.col("search_keyword") != ""))),
-        ("awards_written", firm_award_table(spark, base_dir)),
+        ("awards_written", backfilled_table(spark, base_dir)),
     ]
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("measure"), "n") for name, df in measures]
     return reduce(DataFrame.unionByName, parts)

@@ -12,6 +12,7 @@ from tenderlake.functions.missing import null_missing
 from tenderlake.functions.names import drop_latin1, match_key, normalize_name
 from tenderlake.operators import cleaning, rollup
 from tenderlake.schemas import CONTRACT_MODS
+from tenderlake.session import cut_lineage, work_dir
 from tenderlake.sources.tables import load, read_table, write_table
 
 ROLLUP_HEAD = ["award_id", "ref_idv_id", "mod_count", "total_obligated_amount", "signed_date", "description"]
@@ -83,25 +84,36 @@ def ingest_mods(mods: DataFrame) -> DataFrame:
     return clean.select(*cols, reason.isNull().alias("valid"), reason.alias("reason"), "loaded_at")
 
 
+def write_ingest(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Valid rows (without the check columns) to the clean table, the others with their reason to quarantine."""
+    write_table(checked.filter("valid").drop("valid", "reason"), clean_path)
+    write_table(checked.filter(~F.col("valid")), quarantine_path)
+
+
 def contract_mods_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed modification export read with its declared schema and validated."""
-    return ingest_mods(load(spark, base_dir, "contract_mods"))
+    """The landed modification export read with its declared schema, validated, and written as a
+    clean table and a quarantine table in a fresh run folder; returns every row with its check."""
+    root = work_dir(spark, "mods-ingest")
+    checked = cut_lineage(ingest_mods(load(spark, base_dir, "contract_mods")))
+    write_ingest(checked, f"{root}/clean", f"{root}/quarantine")
+    return checked
 
 
 def ingest_mods_export(spark: SparkSession, path: str, clean_path: str, quarantine_path: str,
                        fmt: str = "parquet") -> dict[str, int]:
     """Read an export at ``path``; write valid rows to ``clean_path`` and bad ones to ``quarantine_path``."""
-    checked = ingest_mods(read_table(spark, path, CONTRACT_MODS, fmt)).cache()
-    checked.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(clean_path)
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    checked = cut_lineage(ingest_mods(read_table(spark, path, CONTRACT_MODS, fmt)))
+    write_ingest(checked, clean_path, quarantine_path)
     counts = {r["valid"]: r["n"] for r in checked.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    checked.unpersist()
     return {"valid": counts.get(True, 0), "quarantined": counts.get(False, 0)}
 
 
 def contract_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per contract and referenced vehicle, sorted by the keys."""
-    return rollup.contract_rollup(clean_mods(spark, base_dir)).orderBy("award_id", "ref_idv_id")
+    """One row per contract and referenced vehicle: the aggregate table, written sorted by the keys
+    to a fresh run folder and returned as written."""
+    path = work_dir(spark, "contract-rollup")
+    write_rollup(rollup.contract_rollup(clean_mods(spark, base_dir)), path)
+    return spark.read.parquet(path)
 
 
 def write_rollup(rolled: DataFrame, path: str, fmt: str = "parquet") -> None:

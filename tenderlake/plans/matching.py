@@ -15,7 +15,7 @@ from tenderlake.functions import similarity
 from tenderlake.functions.names import match_key, match_key_ascii, normalize_name
 from tenderlake.operators import cleaning, fuzzy
 from tenderlake.plans.contracts import clean_mods
-from tenderlake.session import ship_package
+from tenderlake.session import ship_package, work_dir
 from tenderlake.sources.tables import load, write_table
 
 ACCEPT_SCORE = 95
@@ -103,14 +103,22 @@ def match_table(firms: DataFrame, candidates: DataFrame, overrides: DataFrame) -
     return apply_overrides(accepted, overrides).select(*MATCH_COLUMNS)
 
 
-def firm_match_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every vendor triple matched, accepted by score and location, then overridden by the sheet."""
+def built_match_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The match table as a plan, not written."""
     firms, candidates = _inputs(spark, base_dir)
     return match_table(firms, candidates, load(spark, base_dir, "name_overrides"))
 
 
+def firm_match_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vendor triple matched, accepted by score and location, then overridden by the sheet;
+    the match table is written to a fresh run folder and returned as written."""
+    path = work_dir(spark, "match-table")
+    write_match_table(built_match_table(spark, base_dir), path)
+    return spark.read.parquet(path)
+
+
 def write_match_table(table: DataFrame, path: str) -> None:
-    table.select(*MATCH_COLUMNS).write.mode("overwrite").parquet(path)
+    write_table(table.select(*MATCH_COLUMNS), path)
 
 
 def match_accept(spark: SparkSession, base_dir: str) -> DataFrame:

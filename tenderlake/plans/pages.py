@@ -9,6 +9,7 @@ from tenderlake.functions.missing import null_missing
 from tenderlake.operators import pages, rollup
 from tenderlake.schemas import CONTRACT_COLUMNS
 from tenderlake.sources.tables import load, write_table
+from tenderlake.session import cut_lineage, work_dir
 
 AWARD_SEARCH_PATH = "/search/award/all/?firm="
 CONTRACT_PAGE_SIZE = 30
@@ -45,19 +46,33 @@ def socio_data_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_reject_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usable versus rejected fetches with the reason for each reject."""
-    return contract_records(spark, base_dir).select("fetch_id", "valid", "reason")
+    """Usable versus rejected fetches with the reason for each reject. Usable records and rejects
+    are written as separate outputs in a fresh run folder."""
+    root = work_dir(spark, "page-split")
+    records = cut_lineage(contract_records(spark, base_dir))
+    write_table(records.filter("valid").select("fetch_id", *CONTRACT_COLUMNS), f"{root}/valid")
+    write_table(records.filter(~F.col("valid")).select("fetch_id", "reason"), f"{root}/rejects")
+    return records.select("fetch_id", "valid", "reason")
 
 
 def valid_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return contract_records(spark, base_dir).filter("valid")
 
 
-def contract_page_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
+def extracted_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid fetches as modification records: fetch_id plus the 28 record columns."""
     return valid_records(spark, base_dir).select("fetch_id", *CONTRACT_COLUMNS)
 
 
+def contract_page_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fetched page parsed once; the contract table (export copy, csv) and the rejects are
+    written to a fresh run folder; returns the valid records with their text as extracted."""
+    root = work_dir(spark, "contract-table")
+    records = cut_lineage(contract_records(spark, base_dir))
+    write_contract_table(records, f"{root}/contracts", f"{root}/rejects", fmt="csv")
+    return records.filter("valid").select("fetch_id", *CONTRACT_COLUMNS)
+
+
 def export_contracts(valid: DataFrame) -> DataFrame:
     """Records as exported: the 28 columns in record order, headers with '-' for '_', and the
     description without the characters spreadsheet sheets reject."""
@@ -88,7 +103,7 @@ def latest_page_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rollup of the records extracted from pages, ordered by fetch_id, from raw page to contract."""
-    records = null_missing(contract_page_extraction(spark, base_dir))
+    records = null_missing(extracted_records(spark, base_dir))
     rolled = rollup.contract_rollup(records, order_col="fetch_id", carried=["legal_business_name"])
     return rolled.select("award_id", "ref_idv_id", "mod_count", "total_obligated_amount", "signed_date",
                          "description", "legal_business_name")
@@ -98,7 +113,7 @@ def union_firms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct vendors over the landed export and freshly extracted pages, with their sources."""
     trio = ["legal_business_name", "city", "state"]
     mods = null_missing(load(spark, base_dir, "contract_mods").select(*trio)).withColumn("src", F.lit("mods"))
-    fresh = null_missing(contract_page_extraction(spark, base_dir).select(*trio)).withColumn("src", F.lit("pages"))
+    fresh = null_missing(extracted_records(spark, base_dir).select(*trio)).withColumn("src", F.lit("pages"))
     both = mods.unionByName(fresh).filter(F.col("legal_business_name").isNotNull())
     return both.groupBy(*trio).agg(F.max(F.col("src") == "mods").alias("in_mods"),
                                    F.max(F.col("src") == "pages").alias("in_pages"))
@@ -107,23 +122,70 @@ def union_firms(spark: SparkSession, base_dir: str) -> DataFrame:
 UPSERT_COLUMNS = ["url", "award_id", "mod_number", "total_obligated_amount", "legal_business_name"]
 
 
-def merge_by_url(existing: DataFrame, fresh: DataFrame) -> DataFrame:
-    """One row per url: the newest fresh page record if any, else the existing row with the largest row_ord."""
-    old = existing.select(*UPSERT_COLUMNS, F.struct(F.lit(0).alias("p"), F.lit(None).cast("timestamp_ntz").alias("t"),
-                                                    F.col("row_ord").alias("i")).alias("_rank"),
-                          F.lit("mods").alias("source"))
-    new = fresh.select(*UPSERT_COLUMNS, F.struct(F.lit(1).alias("p"), F.col("fetched_at").alias("t"),
-                                                 F.col("fetch_id").alias("i")).alias("_rank"),
-                       F.lit("page").alias("source"))
-    rows = old.unionByName(new)
-    win = rows.groupBy("url").agg(F.max_by(F.struct(*UPSERT_COLUMNS[1:], "source"), F.col("_rank")).alias("_w"))
+def url_table(mods: DataFrame) -> DataFrame:
+    """The contract table keyed by url: per url the landed row with the largest row_ord, source 'mods'."""
+    last = mods.groupBy("url").agg(F.max_by(F.struct(*UPSERT_COLUMNS[1:]), F.col("row_ord")).alias("_w"))
+    return last.select("url", *[F.col("_w")[c].alias(c) for c in UPSERT_COLUMNS[1:]], F.lit("mods").alias("source"))
+
+
+def merge_by_url(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """One row per url: the newest fresh page record if the url has one (latest fetched_at, then
+    largest fetch_id), else the current row unchanged. Merging the same fresh records again
+    changes nothing."""
+    old = current.select(*UPSERT_COLUMNS, "source", F.struct(
+        F.lit(0).alias("p"), F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(None).cast("long").alias("i"))
+        .alias("_rank"))
+    new = fresh.select(*UPSERT_COLUMNS, F.lit("page").alias("source"), F.struct(
+        F.lit(1).alias("p"), F.col("fetched_at").cast("timestamp_ntz").alias("t"), F.col("fetch_id").alias("i"))
+        .alias("_rank"))
+    win = old.unionByName(new).groupBy("url").agg(
+        F.max_by(F.struct(*UPSERT_COLUMNS[1:], "source"), F.col("_rank")).alias("_w"))
     return win.select("url", *[F.col("_w")[c].alias(c) for c in UPSERT_COLUMNS[1:]], F.col("_w.source").alias("source"))
 
 
+def upsert_contract_table(spark: SparkSession, table_dir: str, fresh: DataFrame) -> DataFrame:
+    """Merge ``fresh`` page records into the url-keyed contract table at ``table_dir``, in place.
+
+    The table is a folder of versions (``version=0``, ``version=1``, ...) and readers take the
+    newest. A merge reads the newest version, writes the merged rows as the next version and
+    returns them; older versions stay for readers still on them. Rerunning with the same fresh
+    records writes a version equal to the one before.
+    """
+    versions = table_versions(spark, table_dir)
+    if not versions:
+        raise ValueError(f"no contract table at {table_dir}")
+    current = spark.read.parquet(f"{table_dir}/version={versions[-1]}")
+    target = f"{table_dir}/version={versions[-1] + 1}"
+    write_table(merge_by_url(current, fresh), target)
+    return spark.read.parquet(target)
+
+
+def create_contract_table(mods: DataFrame, table_dir: str) -> None:
+    """Version 0 of the url-keyed contract table from the landed modification rows."""
+    write_table(url_table(mods), f"{table_dir}/version=0")
+
+
+def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """The version numbers present under ``table_dir``, ascending."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
+
+
 def contract_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The contract table after merging freshly extracted pages into the landed export by url."""
+    """The contract table after merging freshly extracted pages into the landed export by url.
+
+    The table is created from contract_mods in a fresh run folder, then updated in place with the
+    valid page records.
+    """
+    table_dir = work_dir(spark, "contract-upsert")
+    create_contract_table(load(spark, base_dir, "contract_mods"), table_dir)
     fresh = contract_records(spark, base_dir).filter("valid")
-    return merge_by_url(load(spark, base_dir, "contract_mods"), fresh)
+    return upsert_contract_table(spark, table_dir, fresh)
 
 
 # ---------------------------------------------------------------- search pages and work lists
@@ -231,7 +293,6 @@ def _stream_source(base_dir: str, name: str) -> str:
 
 def contract_page_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contract pages extracted by the streaming job until all landed fetches are processed."""
-    from tenderlake.session import work_dir
     from tenderlake.streaming import pages as streams
 
     root = work_dir(spark, "contract-stream")
@@ -244,7 +305,6 @@ def contract_page_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def award_page_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Award pages extracted by the streaming job against the static search links."""
-    from tenderlake.session import work_dir
     from tenderlake.streaming import pages as streams
 
     root = work_dir(spark, "award-stream")

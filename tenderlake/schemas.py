@@ -74,12 +74,10 @@ ROLLUP_CARRIED = [
 AWARD_COLUMNS = [
     "firm", "company", "year", "agency", "amount", "program", "phase", "url", "contract_id", "duns",
 ]
-# Header names of the exported award table, in export order: the vendor's legal name, the
-# matched award-dump company, then the award facts.
+# Header names of the exported award table, in export order.
 AWARD_HEADERS = {
-    "firm": "FPDS_legal business name", "company": "SBIR_company", "year": "year", "agency": "agency",
-    "amount": "amount", "program": "program", "phase": "phase", "url": "url", "contract_id": "contract ID",
-    "duns": "DUNS",
+    "firm": "firm", "company": "company", "year": "year", "agency": "agency", "amount": "amount",
+    "program": "program", "phase": "phase", "url": "url", "contract_id": "contract ID", "duns": "DUNS",
 }
 
 

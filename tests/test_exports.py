@@ -38,6 +38,6 @@ def test_contract_export_csv_round_trip(spark, sf0001, tmp_path):
 
 def test_award_export_headers(spark, sf0001):
     exported = awards.award_export(spark, sf0001)
-    assert exported.columns == ["FPDS_legal business name", "SBIR_company", "year", "agency", "amount", "program",
+    assert exported.columns == ["firm", "company", "year", "agency", "amount", "program",
                                 "phase", "url", "contract ID", "DUNS"]
     assert exported.count() == awards.firm_award_table(spark, sf0001).select(*AWARD_COLUMNS).count()
