@@ -41,6 +41,9 @@ from tenderlake.operators.fuzzy import _cut, hot_tokens, sorted_tokens, token_fr
 from tenderlake.session import ship_package
 
 TOPK_THRESHOLDS = [85.5, 55.5, 30.5, 0.5]
+# When the queries still pending times all candidates is at most this many pairs, the remaining
+# intermediate rounds are skipped and the last one runs at once: same result, fewer Spark jobs.
+DIRECT_PAIRS = 250_000
 
 
 def _with_forms(df: DataFrame, text: str) -> DataFrame:
@@ -148,7 +151,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
     resolved: list[DataFrame] = []
     carry = None
     previous = None
-    for i, t in enumerate(thresholds):
+    n_candidates = c.count()
+    i = 0
+    while i < len(thresholds):
+        t = thresholds[i]
         pairs = _prefix_pairs(pending, c, t, salts).withColumn("word_hit", F.lit(False))
         if i == 0:
             pairs = pairs.unionByName(_word_pairs(pending, groups))
@@ -172,12 +178,16 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
         carry = top.join(done, "qid", "left_anti").select("qid", "cid", "score")
         pending = pending.join(done, "qid", "left_anti")
         previous = t
-        if pending.isEmpty():
+        n_pending = pending.count()
+        if n_pending == 0:
             break
+        i += 1
+        if complete and i < len(thresholds) - 1 and n_pending * n_candidates <= DIRECT_PAIRS:
+            i = len(thresholds) - 1
     out = resolved[0]
     for part in resolved[1:]:
         out = out.unionByName(part)
-    if not complete or pending.isEmpty():
+    if not complete or n_pending == 0:
         return out.unionByName(_keep_top(carry, k))
     # Unseen pairs of the queries left share no character: score 0. Fewer than k positives
     # remain per query, so the 2k smallest ids overall hold their best zero-score candidates.

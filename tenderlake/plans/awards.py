@@ -82,7 +82,8 @@ def backfill(table: DataFrame, dump: DataFrame) -> tuple[DataFrame, DataFrame]:
 def award_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The award table with placeholders lacking a year replaced by the dump's awards of that
     company; the specials no dump row could fill are written as rejects to a fresh run folder."""
-    table, rejects = backfill(firm_awards_join(spark, base_dir), load(spark, base_dir, "award_dump"))
+    joined = cut_lineage(firm_awards_join(spark, base_dir))
+    table, rejects = backfill(joined, load(spark, base_dir, "award_dump"))
     write_table(rejects, work_dir(spark, "backfill-rejects"))
     return table
 
@@ -101,8 +102,8 @@ def export_awards(table: DataFrame) -> DataFrame:
 def write_award_table(spark: SparkSession, base_dir: str, table_path: str, rejects_path: str) -> DataFrame:
     """Write the award table with its export headers (csv), and the specials no dump row could fill;
     returns the table under its own column names."""
-    table, rejects = backfill(firm_awards_join(spark, base_dir), load(spark, base_dir, "award_dump"))
-    table = cut_lineage(table)
+    joined = cut_lineage(firm_awards_join(spark, base_dir))
+    table, rejects = backfill(joined, load(spark, base_dir, "award_dump"))
     write_table(export_awards(table), table_path, "csv")
     write_table(rejects, rejects_path)
     return table

@@ -33,8 +33,11 @@ def _names(rng, n, words):
     return sorted(out)
 
 
-@pytest.mark.parametrize("seed", [3, 17])
-def test_top_k_equals_brute_force_on_word_names(spark, seed):
+@pytest.mark.parametrize("seed,direct", [(3, 0), (17, None)])
+def test_top_k_equals_brute_force_on_word_names(spark, seed, direct, monkeypatch):
+    if direct is not None:
+        # Every round runs, none is skipped by the pair budget.
+        monkeypatch.setattr(topk, "DIRECT_PAIRS", direct)
     rng = random.Random(seed)
     words = ["acme", "inc", "llc", "corp", "tech", "labs", "a", "systems", "kestrel", "vantage", "bio", "x1"]
     cands = _names(rng, 70, words)
@@ -42,7 +45,8 @@ def test_top_k_equals_brute_force_on_word_names(spark, seed):
     assert run(spark, queries, cands) == brute(queries, cands, 5)
 
 
-def test_top_k_equals_brute_force_on_odd_strings(spark):
+def test_top_k_equals_brute_force_on_odd_strings(spark, monkeypatch):
+    monkeypatch.setattr(topk, "DIRECT_PAIRS", 0)
     rng = random.Random(5)
     cands = sorted({"".join(rng.choice("abz q9_") for _ in range(rng.randint(1, 12))).strip() for _ in range(80)})
     cands = [c for c in cands if c]
