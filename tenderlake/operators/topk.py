@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.similarity import weighted_prepared_udf
 from tenderlake.operators.fuzzy import _cut, hot_tokens, sorted_tokens, token_frequencies
-from tenderlake.session import ship_package
+from tenderlake.session import ship_package, spread_for_python
 
 TOPK_THRESHOLDS = [85.5, 55.5, 30.5, 0.5]
 # When the queries still pending times all candidates is at most this many pairs, the remaining
@@ -168,7 +168,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
             keep = keep & (b < previous)
         # Word-sharing pairs are scored whatever their bound: their floor is not part of it.
         keep = keep | F.col("word_hit")
-        scored = feats.filter(keep).select("qid", "cid", weighted_prepared_udf("q", "k").alias("score"))
+        scored = (spread_for_python(feats.filter(keep).select("qid", "cid", "q", "k"), "qid")
+                  .select("qid", "cid", weighted_prepared_udf("q", "k").alias("score")))
         if carry is not None:
             scored = scored.unionByName(carry).dropDuplicates(["qid", "cid"])
         top = _cut(_keep_top(scored, k))
