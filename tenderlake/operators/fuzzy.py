@@ -115,14 +115,16 @@ def prepare(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataF
 
 
 def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float] | None = None,
-               complete: bool = True) -> DataFrame:
+               complete: bool = True, report: list[dict] | None = None) -> DataFrame:
     """Per query: the candidate with the highest ratio(q, k), ties to the smallest ``ord``.
 
     ``queries``: (qid, q) with distinct qid; ``candidates``: (cid, k, ord) with distinct cid.
     Returns (qid, cid, score). With ``complete`` every query gets a row (score 0 rows included);
     otherwise only queries resolved by the given thresholds, i.e. with score > last threshold.
     Each pair is scored at most once: a round scores only pairs whose bound lies below the
-    previous threshold, and carries each pending query's best so far.
+    previous threshold, and carries each pending query's best so far. Given a ``report`` list,
+    each round appends its counts: queries pending, pairs sharing a prefix token, pairs scored,
+    queries resolved, and all pairs of the pending queries (extra Spark jobs).
     """
     ship_package(queries.sparkSession)
     thresholds = (FULL_THRESHOLDS if complete else ACCEPT_THRESHOLDS) if thresholds is None else thresholds
@@ -146,6 +148,12 @@ def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float
         done = best.filter(F.col("score") >= math.floor(t) + 1)
         resolved.append(done.select("qid", "cid", "score"))
         carry = best.filter(F.col("score") < math.floor(t) + 1)
+        if report is not None:
+            n_pending = pending.count()
+            report.append({"threshold": float(t), "queries_pending": n_pending,
+                           "pairs_generated": candidate_pairs(pending, c_tok, t, salts).count(),
+                           "pairs_scored": pairs.count(), "queries_resolved": done.count(),
+                           "all_pairs": n_pending * c_tok.count()})
         pending = _cut(pending.join(done.select("qid"), "qid", "left_anti"))
         previous = t
     out = resolved[0]

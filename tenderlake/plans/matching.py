@@ -188,6 +188,24 @@ def near_duplicate_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     return fuzzy.threshold_pairs(keyed, 90)
 
 
+PRUNING_REPORT = ("threshold double, queries_pending bigint, pairs_generated bigint, pairs_scored bigint, "
+                  "queries_resolved bigint, all_pairs bigint")
+
+
+def match_pruning_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of the vendor x company pair space the exact best match scores, round by round.
+
+    Per threshold round: vendor keys still pending, pairs the prefix join generates, pairs whose
+    bound admits them and that are scored, keys resolved, and the full pair count of the pending
+    keys. The best match itself is the one best_company_match computes.
+    """
+    firms, candidates = _inputs(spark, base_dir)
+    keys = firms.select(vendor_key("legal_business_name").alias("q")).distinct()
+    rounds: list[dict] = []
+    fuzzy.best_match(keys.select(F.col("q").alias("qid"), "q"), candidates.select("cid", "k", "ord"), report=rounds)
+    return spark.createDataFrame(rounds, PRUNING_REPORT)
+
+
 # ---------------------------------------------------------------- scorer reports over the override sheet
 
 def _override_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,3 +67,18 @@ def test_partitioning_does_not_change_result(spark):
     a = sorted(fuzzy.best_match(qdf.repartition(1), cdf.repartition(1)).collect())
     b = sorted(fuzzy.best_match(qdf.repartition(7), cdf.repartition(5)).collect())
     assert a == b
+
+
+def test_best_match_report_accounts_for_every_query(spark):
+    rng = random.Random(4)
+    qs = [(f"q{i}", s) for i, s in enumerate(_random_names(rng, 40)) if s]
+    cs = [(i, k, i) for i, k in enumerate(_random_names(rng, 30))]
+    qdf = spark.createDataFrame(qs, "qid string, q string")
+    cdf = spark.createDataFrame(cs, "cid long, k string, ord long")
+    rounds = []
+    got = {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf, report=rounds).collect()}
+    assert got == brute(qs, cs)
+    assert sum(r["queries_resolved"] for r in rounds) == len(qs)
+    assert [r["threshold"] for r in rounds] == fuzzy.FULL_THRESHOLDS
+    for r in rounds:
+        assert r["pairs_scored"] <= r["pairs_generated"] <= r["all_pairs"] == r["queries_pending"] * len(cs)
