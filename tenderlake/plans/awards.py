@@ -206,6 +206,7 @@ def void_firm_candidates_blocked(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of a full run: pages read, records, rejects, contracts, firms, accepted, awards."""
+    from tenderlake.operators import rollup
     from tenderlake.plans import contracts
 
     records = pages.contract_records(spark, base_dir)
@@ -214,7 +215,7 @@ def run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         ("pages_read", load(spark, base_dir, "contract_pages")),
         ("records_extracted", records.filter("valid")),
         ("pages_rejected", records.filter(~F.col("valid"))),
-        ("contracts", contracts.contract_rollup(spark, base_dir)),
+        ("contracts", rollup.contract_rollup(contracts.clean_mods(spark, base_dir))),
         ("firms", match),
         ("firms_accepted", match.filter(F.col("search_keyword").isNotNull() & (F.col("search_keyword") != ""))),
         ("awards_written", backfilled_table(spark, base_dir)),

@@ -1,7 +1,8 @@
 """Session settings and the shared work folder.
 
 Lineage is cut with reliable checkpoints or written tables in the folder the cluster names in
-``spark.checkpoint.dir``; nothing is written to a machine-local temporary folder.
+``spark.checkpoint.dir``. Only a local-mode session without that setting gets a fresh folder of its
+own machine, which all its tasks share.
 """
 
 from __future__ import annotations
@@ -37,7 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for lineage cuts")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for lineage cuts")
+        # A local session runs every task in this process, so a fresh folder of this machine is shared.
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="tenderlake-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
