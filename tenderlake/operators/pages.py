@@ -18,6 +18,7 @@ from tenderlake.session import ship_package
 from tenderlake.schemas import (AWARD_LABELS, CATEGORY_COLUMNS, CONTRACT_COLUMNS, INPUT_FIELDS, TOTAL_DEFAULT,
                                 TOTAL_FIELD)
 
+# Base addresses of the landed contract and award pages; result-page links are relative to them.
 CONTRACT_BASE_URL = "https://records.example.test"
 AWARD_BASE_URL = "https://awards.example.test"
 
