@@ -102,3 +102,8 @@ def test_void_candidates_equal_brute_force_on_landed_tables(spark, sf0001):
         want = [(i + 1, c, -s) for i, (s, c) in enumerate(ranked)]
         assert sorted(got.get(f["firm"], [])) == want
     assert void.count() == len(firm_rows) > 0
+
+
+def test_top_k_without_candidates_or_queries(spark):
+    assert run(spark, [("q", "acme")], []) == {}
+    assert run(spark, [], ["acme", "beta"]) == {}
