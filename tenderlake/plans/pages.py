@@ -166,14 +166,23 @@ def create_contract_table(mods: DataFrame, table_dir: str) -> None:
 
 
 def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """The version numbers present under ``table_dir``, ascending."""
+    """The committed version numbers under ``table_dir``, ascending.
+
+    A version counts once its write committed (Spark's ``_SUCCESS`` marker), so a merge that died
+    while writing never becomes the version readers take.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    names = [st.getPath().getName() for st in fs.listStatus(path)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
+    versions = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        number = name.split("=", 1)[1] if name.startswith("version=") else ""
+        if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            versions.append(int(number))
+    return sorted(versions)
 
 
 def contract_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

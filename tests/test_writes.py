@@ -55,3 +55,11 @@ def test_ingest_writes_clean_and_quarantine(spark, odd_dir, tmp_path):
     assert c.count() + q.count() == load(spark, odd_dir, "contract_mods").count()
     assert "valid" not in c.columns and q.filter(F.col("reason").isNull()).count() == 0
     assert c.filter(F.col("award_id").isNull() | F.col("mod_number").isNull()).count() == 0
+
+
+def test_uncommitted_version_is_ignored(spark, odd_dir, tmp_path):
+    table_dir = tmp_path / "contracts"
+    pages.create_contract_table(load(spark, odd_dir, "contract_mods"), str(table_dir))
+    # A version folder without the commit marker, as a merge that died while writing leaves it.
+    (table_dir / "version=1").mkdir()
+    assert pages.table_versions(spark, str(table_dir)) == [0]
