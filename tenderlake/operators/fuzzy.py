@@ -140,7 +140,7 @@ def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float
         pairs = candidate_pairs(pending, c_tok, t, salts).filter(F.col("bound") >= t)
         if previous is not None:
             pairs = pairs.filter(F.col("bound") < previous)
-        scored = spread_for_python(pairs.select("qid", "cid", "q", "k", "ord"), "qid").select(
+        scored = spread_for_python(pairs.select("qid", "cid", "q", "k", "ord"), "qid", "cid").select(
             "qid", "cid", ratio_udf("q", "k").alias("score"), "ord")
         if carry is not None:
             scored = scored.unionByName(carry)
@@ -182,5 +182,5 @@ def threshold_pairs(keys: DataFrame, min_score: int) -> DataFrame:
     cands = keys.select(F.col("id").alias("cid"), F.col("k").alias("k"), F.col("id").alias("ord"))
     q_tok, c_tok, salts = prepare(base, cands)
     pairs = candidate_pairs(q_tok, _cut(c_tok), t, salts).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
-    scored = spread_for_python(pairs, "qid").withColumn("score", ratio_udf("q", "k"))
+    scored = spread_for_python(pairs, "qid", "cid").withColumn("score", ratio_udf("q", "k"))
     return scored.filter(F.col("score") >= min_score).select(F.col("q").alias("a"), F.col("k").alias("b"), "score")

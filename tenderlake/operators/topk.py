@@ -168,7 +168,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
             keep = keep & (b < previous)
         # Word-sharing pairs are scored whatever their bound: their floor is not part of it.
         keep = keep | F.col("word_hit")
-        scored = (spread_for_python(feats.filter(keep).select("qid", "cid", "q", "k"), "qid")
+        scored = (spread_for_python(feats.filter(keep).select("qid", "cid", "q", "k"), "qid", "cid")
                   .select("qid", "cid", weighted_prepared_udf("q", "k").alias("score")))
         if carry is not None:
             scored = scored.unionByName(carry).dropDuplicates(["qid", "cid"])

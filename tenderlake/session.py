@@ -54,19 +54,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_for_python(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` into as many tasks as the session shuffles into (at least
+def spread_for_python(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` into as many tasks as the session shuffles into (at least
     its cores), ahead of per-row Python work.
 
     Rows to score are small, so adaptive execution would pack a stage of them into very few tasks
-    and leave the Python scoring on one core; an explicit partition count is kept as given.
+    and leave the Python scoring on one core; an explicit partition count is kept as given. Keys
+    that identify single pairs spread even one query with very many pairs over all tasks.
     """
     spark = df.sparkSession
     try:
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     except (TypeError, ValueError):
         n = 0
-    return df.repartition(max(n, spark.sparkContext.defaultParallelism), key)
+    return df.repartition(max(n, spark.sparkContext.defaultParallelism), *keys)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
