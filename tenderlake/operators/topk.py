@@ -114,12 +114,16 @@ def _word_pairs(q: DataFrame, groups: DataFrame) -> DataFrame:
     """(qid, cid, word_hit) for group members sharing a word with a length ratio of at least 1.5.
 
     Per word, ``groups`` holds at most k rows per name length, so each query word meets a bounded
-    number of rows however many candidates hold the word.
+    number of rows however many candidates hold the word. A word many queries hold is salted: its
+    query rows are spread over several tasks and its few group rows are copied to each.
     """
-    q_words = q.select("qid", F.col("n").alias("nq"), F.explode("words").alias("word"))
+    q_words = q.select("qid", F.col("n").alias("nq"), F.explode("words").alias("token"))
+    counts = q_words.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
+    salts = hot_tokens(counts)
+    members = groups.select(F.col("word").alias("token"), "n", "cid")
+    joined = _salted_join(members, q_words, salts, "qid")
     hi, lo = F.greatest("nq", "n"), F.least("nq", "n")
-    return (q_words.join(groups, "word").filter(2 * hi >= 3 * lo)
-            .select("qid", "cid", F.lit(True).alias("word_hit")))
+    return joined.filter(2 * hi >= 3 * lo).select("qid", "cid", F.lit(True).alias("word_hit"))
 
 
 def _keep_top(scored: DataFrame, k: int) -> DataFrame:

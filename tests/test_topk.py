@@ -107,3 +107,15 @@ def test_void_candidates_equal_brute_force_on_landed_tables(spark, sf0001):
 def test_top_k_without_candidates_or_queries(spark):
     assert run(spark, [("q", "acme")], []) == {}
     assert run(spark, [], ["acme", "beta"]) == {}
+
+
+def test_top_k_with_every_join_salted(spark, monkeypatch):
+    from tenderlake.operators import fuzzy
+
+    # Every token and word counts as hot, so all joins run salted.
+    monkeypatch.setattr(fuzzy, "SALT_ROWS", 1)
+    rng = random.Random(8)
+    letters = "abcdefghij"
+    cands = sorted({"".join(rng.choice(letters) for _ in range(4)) + " inc" for _ in range(30)})
+    queries = [("short", "inc"), ("long", "acme widgets of america inc"), ("mid", "bead inc"), ("odd", "j")]
+    assert run(spark, queries, cands) == brute(queries, cands, 5)
