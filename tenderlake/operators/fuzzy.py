@@ -65,14 +65,31 @@ def prefix(toks: Column, length: Column, threshold: float) -> Column:
     return F.slice(toks, 1, F.least(keep, F.size(toks)).cast("int"))
 
 
-def hot_tokens(freqs: DataFrame) -> DataFrame:
-    """Tokens held by more than SALT_ROWS candidates and the number of salts that splits them."""
-    return (freqs.filter(F.col("freq") > SALT_ROWS)
-            .select("token", F.least(F.ceil(F.col("freq") / SALT_ROWS), F.lit(MAX_SALT)).cast("int").alias("n_salt")))
+def _salts(rows: DataFrame, name: str) -> DataFrame:
+    """(token, ``name``): the number of splits for tokens held by more than SALT_ROWS of ``rows``."""
+    counts = rows.groupBy("token").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") > SALT_ROWS)
+    return counts.select("token", F.least(F.ceil(F.col("freq") / SALT_ROWS), F.lit(MAX_SALT)).cast("int").alias(name))
 
 
-def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float,
-                    salts: DataFrame | None = None) -> DataFrame:
+def skew_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str) -> DataFrame:
+    """Equi-join of ``left`` and ``right`` on ``token``, safe when either side holds a token many times.
+
+    A token held by many rows of one side is split over several salts on that side (by a hash of
+    the row's id), and the other side's rows of that token are copied to every salt. A token hot on
+    both sides is split both ways, so no single task meets all its rows.
+    """
+    hot = _salts(left, "n_l").join(_salts(right, "n_r"), "token", "full").fillna(1, ["n_l", "n_r"])
+    n_l, n_r = F.coalesce(F.col("n_l"), F.lit(1)), F.coalesce(F.col("n_r"), F.lit(1))
+    left_s = (left.join(hot, "token", "left")
+              .withColumn("s_l", F.pmod(F.xxhash64(left_id), n_l).cast("int"))
+              .withColumn("s_r", F.explode(F.sequence(F.lit(0), n_r - 1))).drop("n_l", "n_r"))
+    right_s = (right.join(hot, "token", "left")
+               .withColumn("s_r", F.pmod(F.xxhash64(right_id), n_r).cast("int"))
+               .withColumn("s_l", F.explode(F.sequence(F.lit(0), n_l - 1))).drop("n_l", "n_r"))
+    return left_s.join(right_s, ["token", "s_l", "s_r"]).drop("token", "s_l", "s_r")
+
+
+def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """Distinct (qid, cid, q, k, ord, bound) pairs sharing a prefix token at ``threshold``.
 
     ``bound`` = 200 * (shared character occurrences) / (|q| + |k|) >= 100 * ratio, computed in the
@@ -80,15 +97,7 @@ def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float,
     """
     q_pre = queries.select("qid", F.explode(prefix(F.col("toks"), F.length("q"), threshold)).alias("token"))
     c_pre = candidates.select("cid", F.explode(prefix(F.col("toks"), F.length("k"), threshold)).alias("token"))
-    if salts is None:
-        salts = hot_tokens(c_pre.groupBy("token").agg(F.count(F.lit(1)).alias("freq")))
-    c_salted = (c_pre.join(salts, "token", "left")
-                .withColumn("salt", F.pmod(F.xxhash64("cid"), F.coalesce(F.col("n_salt"), F.lit(1))).cast("int"))
-                .drop("n_salt"))
-    q_salted = (q_pre.join(salts, "token", "left")
-                .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)))
-                .drop("n_salt"))
-    ids = q_salted.join(c_salted, ["token", "salt"]).select("qid", "cid").distinct()
+    ids = skew_join(q_pre, c_pre, "qid", "cid").select("qid", "cid").distinct()
     pairs = (ids.join(queries.select("qid", "q", F.col("toks").alias("q_toks")), "qid")
              .join(candidates.select("cid", "k", "ord", F.col("toks").alias("k_toks")), "cid"))
     overlap = F.size(F.array_intersect("q_toks", "k_toks"))
@@ -106,12 +115,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def prepare(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sorted tokens of queries (qid, q) and candidates (cid, k, ord), and the hot tokens to salt."""
+def prepare(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sorted tokens of queries (qid, q) and candidates (cid, k, ord)."""
     candidates = _cut(candidates)
     freqs = _cut(token_frequencies(candidates, "k"))
-    return (sorted_tokens(queries, "qid", "q", freqs), sorted_tokens(candidates, "cid", "k", freqs),
-            hot_tokens(freqs))
+    return sorted_tokens(queries, "qid", "q", freqs), sorted_tokens(candidates, "cid", "k", freqs)
 
 
 def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float] | None = None,
@@ -130,14 +138,14 @@ def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float
     thresholds = (FULL_THRESHOLDS if complete else ACCEPT_THRESHOLDS) if thresholds is None else thresholds
     if complete and thresholds[-1] != 0.5:
         thresholds = [*thresholds, 0.5]
-    q_tok, c_tok, salts = prepare(queries, candidates)
+    q_tok, c_tok = prepare(queries, candidates)
     c_tok = _cut(c_tok)
     pending = _cut(q_tok.filter(F.length("q") > 0))
     resolved: list[DataFrame] = []
     carry = None
     previous = None
     for t in thresholds:
-        pairs = candidate_pairs(pending, c_tok, t, salts).filter(F.col("bound") >= t)
+        pairs = candidate_pairs(pending, c_tok, t).filter(F.col("bound") >= t)
         if previous is not None:
             pairs = pairs.filter(F.col("bound") < previous)
         scored = spread_for_python(pairs.select("qid", "cid", "q", "k", "ord"), "qid", "cid").select(
@@ -151,7 +159,7 @@ def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float
         if report is not None:
             n_pending = pending.count()
             report.append({"threshold": float(t), "queries_pending": n_pending,
-                           "pairs_generated": candidate_pairs(pending, c_tok, t, salts).count(),
+                           "pairs_generated": candidate_pairs(pending, c_tok, t).count(),
                            "pairs_scored": pairs.count(), "queries_resolved": done.count(),
                            "all_pairs": n_pending * c_tok.count()})
         pending = _cut(pending.join(done.select("qid"), "qid", "left_anti"))
@@ -180,7 +188,7 @@ def threshold_pairs(keys: DataFrame, min_score: int) -> DataFrame:
     t = min_score - 0.5
     base = keys.select(F.col("id").alias("qid"), F.col("k").alias("q"))
     cands = keys.select(F.col("id").alias("cid"), F.col("k").alias("k"), F.col("id").alias("ord"))
-    q_tok, c_tok, salts = prepare(base, cands)
-    pairs = candidate_pairs(q_tok, _cut(c_tok), t, salts).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
+    q_tok, c_tok = prepare(base, cands)
+    pairs = candidate_pairs(q_tok, _cut(c_tok), t).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
     scored = spread_for_python(pairs, "qid", "cid").withColumn("score", ratio_udf("q", "k"))
     return scored.filter(F.col("score") >= min_score).select(F.col("q").alias("a"), F.col("k").alias("b"), "score")

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.similarity import weighted_prepared_udf
-from tenderlake.operators.fuzzy import _cut, hot_tokens, sorted_tokens, token_frequencies
+from tenderlake.operators.fuzzy import _cut, skew_join, sorted_tokens, token_frequencies
 from tenderlake.session import ship_package, spread_for_python
 
 TOPK_THRESHOLDS = [85.5, 55.5, 30.5, 0.5]
@@ -73,23 +73,8 @@ def bound(o: Column, n_a: Column, n_b: Column, z_a: Column, z_b: Column) -> Colu
     return F.when(o > 0, F.greatest(plain, formed)).otherwise(F.lit(0.0))
 
 
-def _salted_join(small: DataFrame, big: DataFrame, salts: DataFrame, big_id: str) -> DataFrame:
-    """Equi-join on ``token``; tokens held by many ``big`` rows are split over several tasks."""
-    big_s = (big.join(salts, "token", "left")
-             .withColumn("salt", F.pmod(F.xxhash64(big_id), F.coalesce(F.col("n_salt"), F.lit(1))).cast("int"))
-             .drop("n_salt"))
-    small_s = (small.join(salts, "token", "left")
-               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)))
-               .drop("n_salt"))
-    return small_s.join(big_s, ["token", "salt"]).drop("token", "salt")
-
-
-def _prefix_pairs(q: DataFrame, c: DataFrame, threshold: float, salts: DataFrame) -> DataFrame:
-    """(qid, cid) rows, repeated, with a shared token in the prefix of the name with the shorter word set.
-
-    ``salts`` (token, n_salt) lists the tokens many candidates hold; a token's count among the
-    candidates bounds its count among their prefixes, so one list serves both joins.
-    """
+def _prefix_pairs(q: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
+    """(qid, cid) rows, repeated, with a shared token in the prefix of the name with the shorter word set."""
     q_pre = q.select("qid", F.col("z").alias("zq"),
                      F.explode(_prefix(F.col("toks"), F.col("n"), F.col("z"), threshold)).alias("token"))
     c_all = c.select("cid", F.col("z").alias("zc"), F.explode("toks").alias("token"))
@@ -97,9 +82,9 @@ def _prefix_pairs(q: DataFrame, c: DataFrame, threshold: float, salts: DataFrame
                      F.explode(_prefix(F.col("toks"), F.col("n"), F.col("z"), threshold)).alias("token"))
     q_all = q.select("qid", F.col("z").alias("zq"), F.explode("toks").alias("token"))
     # The query's word set is the shorter one (or equal): its prefix against all candidate tokens.
-    left = _salted_join(q_pre, c_all, salts, "cid").filter(F.col("zq") <= F.col("zc"))
+    left = skew_join(q_pre, c_all, "qid", "cid").filter(F.col("zq") <= F.col("zc"))
     # The candidate's word set is strictly shorter: its prefix against all query tokens.
-    right = _salted_join(q_all, c_pre, salts, "cid").filter(F.col("zc") < F.col("zq"))
+    right = skew_join(q_all, c_pre, "qid", "cid").filter(F.col("zc") < F.col("zq"))
     return left.select("qid", "cid").unionByName(right.select("qid", "cid"))
 
 
@@ -118,10 +103,8 @@ def _word_pairs(q: DataFrame, groups: DataFrame) -> DataFrame:
     query rows are spread over several tasks and its few group rows are copied to each.
     """
     q_words = q.select("qid", F.col("n").alias("nq"), F.explode("words").alias("token"))
-    counts = q_words.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    salts = hot_tokens(counts)
     members = groups.select(F.col("word").alias("token"), "n", "cid")
-    joined = _salted_join(members, q_words, salts, "qid")
+    joined = skew_join(q_words, members, "qid", "cid")
     hi, lo = F.greatest("nq", "n"), F.least("nq", "n")
     return joined.filter(2 * hi >= 3 * lo).select("qid", "cid", F.lit(True).alias("word_hit"))
 
@@ -149,7 +132,6 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
     c = _cut(_with_forms(sorted_tokens(candidates, "cid", "k", freqs), "k"))
     q_all = _cut(_with_forms(sorted_tokens(queries.select("qid", "q"), "qid", "q", freqs), "q"))
     groups = word_groups(c, k)
-    salts = hot_tokens(freqs)
     c_feats = c.select("cid", "k", F.col("toks").alias("c_toks"), F.col("n").alias("nc"), F.col("z").alias("zc"))
     pending = q_all
     resolved: list[DataFrame] = []
@@ -159,7 +141,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
     i = 0
     while i < len(thresholds):
         t = thresholds[i]
-        pairs = _prefix_pairs(pending, c, t, salts).withColumn("word_hit", F.lit(False))
+        pairs = _prefix_pairs(pending, c, t).withColumn("word_hit", F.lit(False))
         if i == 0:
             pairs = pairs.unionByName(_word_pairs(pending, groups))
         pairs = pairs.groupBy("qid", "cid").agg(F.max("word_hit").alias("word_hit"))

@@ -82,3 +82,15 @@ def test_best_match_report_accounts_for_every_query(spark):
     assert [r["threshold"] for r in rounds] == fuzzy.FULL_THRESHOLDS
     for r in rounds:
         assert r["pairs_scored"] <= r["pairs_generated"] <= r["all_pairs"] == r["queries_pending"] * len(cs)
+
+
+def test_best_match_with_every_join_salted(spark, monkeypatch):
+    # Every token counts as hot on both sides, so the token joins run split both ways.
+    monkeypatch.setattr(fuzzy, "SALT_ROWS", 1)
+    rng = random.Random(12)
+    qs = [(f"q{i}", s) for i, s in enumerate(_random_names(rng, 30))]
+    cs = [(i, k, 500 - i) for i, k in enumerate(_random_names(rng, 25))]
+    qdf = spark.createDataFrame(qs, "qid string, q string")
+    cdf = spark.createDataFrame(cs, "cid long, k string, ord long")
+    got = {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf).collect()}
+    assert got == brute(qs, cs)
