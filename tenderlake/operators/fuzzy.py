@@ -71,14 +71,27 @@ def _salts(rows: DataFrame, name: str) -> DataFrame:
     return counts.select("token", F.least(F.ceil(F.col("freq") / SALT_ROWS), F.lit(MAX_SALT)).cast("int").alias(name))
 
 
-def skew_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str) -> DataFrame:
+def hot_token_splits(left: DataFrame, right: DataFrame) -> DataFrame | None:
+    """(token, n_l, n_r) for tokens many rows of either side hold, or None when there are none.
+
+    Computed once from all token rows of both sides; any later subset of those rows holds each
+    token at most as often, so the splits stay large enough for every round.
+    """
+    hot = _cut(_salts(left, "n_l").join(_salts(right, "n_r"), "token", "full").fillna(1, ["n_l", "n_r"]))
+    return None if hot.isEmpty() else hot
+
+
+def skew_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
+              hot: DataFrame | None) -> DataFrame:
     """Equi-join of ``left`` and ``right`` on ``token``, safe when either side holds a token many times.
 
-    A token held by many rows of one side is split over several salts on that side (by a hash of
-    the row's id), and the other side's rows of that token are copied to every salt. A token hot on
-    both sides is split both ways, so no single task meets all its rows.
+    ``hot`` (from ``hot_token_splits``) lists the tokens to split: a token held by many rows of one
+    side is split over several salts on that side (by a hash of the row's id), and the other side's
+    rows of that token are copied to every salt; a token hot on both sides is split both ways, so no
+    single task meets all its rows. Without hot tokens it is a plain join.
     """
-    hot = _salts(left, "n_l").join(_salts(right, "n_r"), "token", "full").fillna(1, ["n_l", "n_r"])
+    if hot is None:
+        return left.join(right, "token").drop("token")
     n_l, n_r = F.coalesce(F.col("n_l"), F.lit(1)), F.coalesce(F.col("n_r"), F.lit(1))
     left_s = (left.join(hot, "token", "left")
               .withColumn("s_l", F.pmod(F.xxhash64(left_id), n_l).cast("int"))
@@ -89,7 +102,13 @@ def skew_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str) ->
     return left_s.join(right_s, ["token", "s_l", "s_r"]).drop("token", "s_l", "s_r")
 
 
-def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+def token_rows(df: DataFrame, id_col: str) -> DataFrame:
+    """(id, token) for every token of every row of a sorted-token table."""
+    return df.select(id_col, F.explode("toks").alias("token"))
+
+
+def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float,
+                    hot: DataFrame | None = None) -> DataFrame:
     """Distinct (qid, cid, q, k, ord, bound) pairs sharing a prefix token at ``threshold``.
 
     ``bound`` = 200 * (shared character occurrences) / (|q| + |k|) >= 100 * ratio, computed in the
@@ -97,7 +116,7 @@ def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float)
     """
     q_pre = queries.select("qid", F.explode(prefix(F.col("toks"), F.length("q"), threshold)).alias("token"))
     c_pre = candidates.select("cid", F.explode(prefix(F.col("toks"), F.length("k"), threshold)).alias("token"))
-    ids = skew_join(q_pre, c_pre, "qid", "cid").select("qid", "cid").distinct()
+    ids = skew_join(q_pre, c_pre, "qid", "cid", hot).select("qid", "cid").distinct()
     pairs = (ids.join(queries.select("qid", "q", F.col("toks").alias("q_toks")), "qid")
              .join(candidates.select("cid", "k", "ord", F.col("toks").alias("k_toks")), "cid"))
     overlap = F.size(F.array_intersect("q_toks", "k_toks"))
@@ -141,11 +160,12 @@ def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float
     q_tok, c_tok = prepare(queries, candidates)
     c_tok = _cut(c_tok)
     pending = _cut(q_tok.filter(F.length("q") > 0))
+    hot = hot_token_splits(token_rows(pending, "qid"), token_rows(c_tok, "cid"))
     resolved: list[DataFrame] = []
     carry = None
     previous = None
     for t in thresholds:
-        pairs = candidate_pairs(pending, c_tok, t).filter(F.col("bound") >= t)
+        pairs = candidate_pairs(pending, c_tok, t, hot).filter(F.col("bound") >= t)
         if previous is not None:
             pairs = pairs.filter(F.col("bound") < previous)
         scored = spread_for_python(pairs.select("qid", "cid", "q", "k", "ord"), "qid", "cid").select(
@@ -159,7 +179,7 @@ def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float
         if report is not None:
             n_pending = pending.count()
             report.append({"threshold": float(t), "queries_pending": n_pending,
-                           "pairs_generated": candidate_pairs(pending, c_tok, t).count(),
+                           "pairs_generated": candidate_pairs(pending, c_tok, t, hot).count(),
                            "pairs_scored": pairs.count(), "queries_resolved": done.count(),
                            "all_pairs": n_pending * c_tok.count()})
         pending = _cut(pending.join(done.select("qid"), "qid", "left_anti"))
@@ -189,6 +209,8 @@ def threshold_pairs(keys: DataFrame, min_score: int) -> DataFrame:
     base = keys.select(F.col("id").alias("qid"), F.col("k").alias("q"))
     cands = keys.select(F.col("id").alias("cid"), F.col("k").alias("k"), F.col("id").alias("ord"))
     q_tok, c_tok = prepare(base, cands)
-    pairs = candidate_pairs(q_tok, _cut(c_tok), t).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
+    q_tok, c_tok = _cut(q_tok), _cut(c_tok)
+    hot = hot_token_splits(token_rows(q_tok, "qid"), token_rows(c_tok, "cid"))
+    pairs = candidate_pairs(q_tok, c_tok, t, hot).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
     scored = spread_for_python(pairs, "qid", "cid").withColumn("score", ratio_udf("q", "k"))
     return scored.filter(F.col("score") >= min_score).select(F.col("q").alias("a"), F.col("k").alias("b"), "score")

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.similarity import weighted_prepared_udf
-from tenderlake.operators.fuzzy import _cut, skew_join, sorted_tokens, token_frequencies
+from tenderlake.operators.fuzzy import _cut, hot_token_splits, skew_join, sorted_tokens, token_frequencies, token_rows
 from tenderlake.session import ship_package, spread_for_python
 
 TOPK_THRESHOLDS = [85.5, 55.5, 30.5, 0.5]
@@ -73,7 +73,7 @@ def bound(o: Column, n_a: Column, n_b: Column, z_a: Column, z_b: Column) -> Colu
     return F.when(o > 0, F.greatest(plain, formed)).otherwise(F.lit(0.0))
 
 
-def _prefix_pairs(q: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
+def _prefix_pairs(q: DataFrame, c: DataFrame, threshold: float, hot: DataFrame | None) -> DataFrame:
     """(qid, cid) rows, repeated, with a shared token in the prefix of the name with the shorter word set."""
     q_pre = q.select("qid", F.col("z").alias("zq"),
                      F.explode(_prefix(F.col("toks"), F.col("n"), F.col("z"), threshold)).alias("token"))
@@ -82,9 +82,9 @@ def _prefix_pairs(q: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
                      F.explode(_prefix(F.col("toks"), F.col("n"), F.col("z"), threshold)).alias("token"))
     q_all = q.select("qid", F.col("z").alias("zq"), F.explode("toks").alias("token"))
     # The query's word set is the shorter one (or equal): its prefix against all candidate tokens.
-    left = skew_join(q_pre, c_all, "qid", "cid").filter(F.col("zq") <= F.col("zc"))
+    left = skew_join(q_pre, c_all, "qid", "cid", hot).filter(F.col("zq") <= F.col("zc"))
     # The candidate's word set is strictly shorter: its prefix against all query tokens.
-    right = skew_join(q_all, c_pre, "qid", "cid").filter(F.col("zc") < F.col("zq"))
+    right = skew_join(q_all, c_pre, "qid", "cid", hot).filter(F.col("zc") < F.col("zq"))
     return left.select("qid", "cid").unionByName(right.select("qid", "cid"))
 
 
@@ -95,7 +95,7 @@ def word_groups(c: DataFrame, k: int) -> DataFrame:
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).select("word", "n", "cid")
 
 
-def _word_pairs(q: DataFrame, groups: DataFrame) -> DataFrame:
+def _word_pairs(q: DataFrame, groups: DataFrame, hot: DataFrame | None) -> DataFrame:
     """(qid, cid, word_hit) for group members sharing a word with a length ratio of at least 1.5.
 
     Per word, ``groups`` holds at most k rows per name length, so each query word meets a bounded
@@ -104,7 +104,7 @@ def _word_pairs(q: DataFrame, groups: DataFrame) -> DataFrame:
     """
     q_words = q.select("qid", F.col("n").alias("nq"), F.explode("words").alias("token"))
     members = groups.select(F.col("word").alias("token"), "n", "cid")
-    joined = skew_join(q_words, members, "qid", "cid")
+    joined = skew_join(q_words, members, "qid", "cid", hot)
     hi, lo = F.greatest("nq", "n"), F.least("nq", "n")
     return joined.filter(2 * hi >= 3 * lo).select("qid", "cid", F.lit(True).alias("word_hit"))
 
@@ -131,7 +131,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
     freqs = _cut(token_frequencies(candidates, "k"))
     c = _cut(_with_forms(sorted_tokens(candidates, "cid", "k", freqs), "k"))
     q_all = _cut(_with_forms(sorted_tokens(queries.select("qid", "q"), "qid", "q", freqs), "q"))
-    groups = word_groups(c, k)
+    groups = _cut(word_groups(c, k))
+    hot_chars = hot_token_splits(token_rows(q_all, "qid"), token_rows(c, "cid"))
+    hot_words = hot_token_splits(q_all.select("qid", F.explode("words").alias("token")),
+                                 groups.select("cid", F.col("word").alias("token")))
     c_feats = c.select("cid", "k", F.col("toks").alias("c_toks"), F.col("n").alias("nc"), F.col("z").alias("zc"))
     pending = q_all
     resolved: list[DataFrame] = []
@@ -141,9 +144,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
     i = 0
     while i < len(thresholds):
         t = thresholds[i]
-        pairs = _prefix_pairs(pending, c, t).withColumn("word_hit", F.lit(False))
+        pairs = _prefix_pairs(pending, c, t, hot_chars).withColumn("word_hit", F.lit(False))
         if i == 0:
-            pairs = pairs.unionByName(_word_pairs(pending, groups))
+            pairs = pairs.unionByName(_word_pairs(pending, groups, hot_words))
         pairs = pairs.groupBy("qid", "cid").agg(F.max("word_hit").alias("word_hit"))
         feats = (pairs.join(pending.select("qid", "q", F.col("toks").alias("q_toks"), F.col("n").alias("nq"),
                                            F.col("z").alias("zq")), "qid")
