@@ -37,8 +37,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.similarity import weighted_prepared_udf
-from tenderlake.operators.fuzzy import _cut, hot_token_splits, skew_join, sorted_tokens, token_frequencies, token_rows
-from tenderlake.session import ship_package, spread_for_python
+from tenderlake.operators.fuzzy import hot_token_splits, skew_join, sorted_tokens, token_frequencies, token_rows
+from tenderlake.session import cut_lineage, ship_package, spread_for_python
 
 TOPK_THRESHOLDS = [85.5, 55.5, 30.5, 0.5]
 # When the queries still pending times all candidates is at most this many pairs, the remaining
@@ -127,11 +127,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
     thresholds = list(TOPK_THRESHOLDS if thresholds is None else thresholds)
     if complete and thresholds[-1] != 0.5:
         thresholds.append(0.5)
-    candidates = _cut(candidates.select("cid", "k"))
-    freqs = _cut(token_frequencies(candidates, "k"))
-    c = _cut(_with_forms(sorted_tokens(candidates, "cid", "k", freqs), "k"))
-    q_all = _cut(_with_forms(sorted_tokens(queries.select("qid", "q"), "qid", "q", freqs), "q"))
-    groups = _cut(word_groups(c, k))
+    candidates = cut_lineage(candidates.select("cid", "k"))
+    freqs = cut_lineage(token_frequencies(candidates, "k"))
+    c = cut_lineage(_with_forms(sorted_tokens(candidates, "cid", "k", freqs), "k"))
+    q_all = cut_lineage(_with_forms(sorted_tokens(queries.select("qid", "q"), "qid", "q", freqs), "q"))
+    groups = cut_lineage(word_groups(c, k))
     hot_chars = hot_token_splits(token_rows(q_all, "qid"), token_rows(c, "cid"))
     hot_words = hot_token_splits(q_all.select("qid", F.explode("words").alias("token")),
                                  groups.select("cid", F.col("word").alias("token")))
@@ -161,7 +161,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
                   .select("qid", "cid", weighted_prepared_udf("q", "k").alias("score")))
         if carry is not None:
             scored = scored.unionByName(carry).dropDuplicates(["qid", "cid"])
-        top = _cut(_keep_top(scored, k))
+        top = cut_lineage(_keep_top(scored, k))
         good = top.groupBy("qid").agg(F.count(F.when(F.col("score") >= math.floor(t) + 1, 1)).alias("good"))
         done = good.filter(F.col("good") >= k).select("qid")
         resolved.append(top.join(done, "qid", "left_semi"))
