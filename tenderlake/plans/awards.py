@@ -121,6 +121,19 @@ def award_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_awards(backfilled_table(spark, base_dir))
 
 
+def award_search_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted search keyword: its award search address, and how many of its result pages
+    landed (0 for a search never fetched), so unfetched searches can be queued."""
+    keywords = (firm_keywords(spark, base_dir).filter(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
+                .select("keyword").distinct())
+    landed = load(spark, base_dir, "award_search_pages").groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("pages_landed"))
+    url = F.concat(F.lit(pages.AWARD_SEARCH_PATH), F.replace(F.col("keyword"), F.lit("&"), F.lit("%20%26%20")))
+    joined = keywords.join(landed, "keyword", "left")
+    n = F.coalesce(F.col("pages_landed"), F.lit(0)).cast("bigint")
+    return joined.select("keyword", url.alias("url"), n.alias("pages_landed"), (n > 0).alias("fetched"))
+
+
 def missing_firms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vendors whose accepted keyword found no extracted award: their search is repeated."""
     keywords = firm_keywords(spark, base_dir).filter(F.col("keyword").isNotNull() & (F.col("keyword") != ""))

@@ -41,3 +41,18 @@ def test_award_export_headers(spark, sf0001):
     assert exported.columns == ["firm", "company", "year", "agency", "amount", "program",
                                 "phase", "url", "contract ID", "DUNS"]
     assert exported.count() == awards.firm_award_table(spark, sf0001).select(*AWARD_COLUMNS).count()
+
+
+def test_award_search_worklist_against_a_direct_count(spark, sf0001):
+
+    from tenderlake.sources.tables import load
+
+    got = {r["keyword"]: (r["url"], r["pages_landed"], r["fetched"])
+           for r in awards.award_search_worklist(spark, sf0001).collect()}
+    keywords = {r["keyword"] for r in awards.firm_keywords(spark, sf0001).collect() if r["keyword"]}
+    counts = {}
+    for r in load(spark, sf0001, "award_search_pages").select("keyword").collect():
+        counts[r["keyword"]] = counts.get(r["keyword"], 0) + 1
+    want = {k: ("/search/award/all/?firm=" + k.replace("&", "%20%26%20"), counts.get(k, 0), counts.get(k, 0) > 0)
+            for k in keywords}
+    assert got == want
