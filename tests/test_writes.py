@@ -63,3 +63,14 @@ def test_uncommitted_version_is_ignored(spark, odd_dir, tmp_path):
     # A version folder without the commit marker, as a merge that died while writing leaves it.
     (table_dir / "version=1").mkdir()
     assert pages.table_versions(spark, str(table_dir)) == [0]
+
+
+def test_contract_table_and_rejects_cover_every_fetch(spark, odd_dir, tmp_path):
+    records = pages.contract_records(spark, odd_dir)
+    table, rejects = str(tmp_path / "contracts"), str(tmp_path / "rejects")
+    pages.write_contract_table(records, table, rejects, fmt="csv")
+    written = spark.read.option("header", True).csv(table)
+    rejected = spark.read.parquet(rejects)
+    assert written.columns == [c.replace("_", "-") for c in pages.CONTRACT_COLUMNS]
+    assert written.count() + rejected.count() == load(spark, odd_dir, "contract_pages").count()
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
