@@ -59,3 +59,15 @@ def test_ratio_if_reachable_agrees_above_threshold():
         b = "".join(rng.choice("abcde ") for _ in range(rng.randint(0, 10)))
         r = s.ratio_if_reachable(a, b, 60.5)
         assert r == s.ratio(a, b) or (r == -1 and s.ratio(a, b) <= 60)
+
+
+def test_scorer_queries_equal_the_python_scorers(spark, odd_dir):
+    from tenderlake.plans import matching
+    from tenderlake.sources.tables import load
+
+    pairs = {r["entry_id"]: (r["firm"], r["company"])
+             for r in load(spark, odd_dir, "name_overrides").collect() if r["company"] is not None}
+    for job, name in [(matching.similarity_partial, "partial_ratio"), (matching.similarity_token_sort, "token_sort_ratio"),
+                      (matching.similarity_token_set, "token_set_ratio"), (matching.similarity_weighted, "weighted_ratio")]:
+        got = {r["entry_id"]: r["score"] for r in job(spark, odd_dir).collect()}
+        assert got == {i: s.SCORERS[name](a, b) for i, (a, b) in pairs.items()}, name
