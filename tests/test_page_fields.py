@@ -91,3 +91,28 @@ def test_award_search_items_and_counter():
     assert p["items"][0] == {"position": 1, "firm_line": "Firm: Acme & Co", "href": "/award/5"}
     assert p["items"][1]["firm_line"] is None
     assert pf.parse_award_search_page("<div>none</div>")["total"] is None
+
+
+def test_paging_queries_equal_a_direct_expansion(spark, sf001):
+    import math
+
+    from tenderlake.functions.page_fields import parse_award_search_page, parse_search_page
+    from tenderlake.plans import pages as page_jobs
+    from tenderlake.sources.tables import load
+
+    want = set()
+    for r in load(spark, sf001, "search_pages").collect():
+        total = parse_search_page(r["html"])["total"]
+        if total is not None:
+            want |= {(r["page_id"], 30 * i) for i in range(total // 30 + 1)}
+    assert {(r["page_id"], r["start"]) for r in page_jobs.result_paging(spark, sf001).collect()} == want
+
+    want = set()
+    for r in load(spark, sf001, "award_search_pages").collect():
+        total = parse_award_search_page(r["html"])["total"]
+        if r["page_no"] == 0 and total is not None:
+            base = "/search/award/all/?firm=" + r["keyword"].replace("&", "%20%26%20")
+            for p in range(max(math.ceil(total / 10), 1)):
+                want.add((r["keyword"], p, base + (f"&page={p}" if p else "")))
+    got = {(r["keyword"], r["page"], r["url"]) for r in page_jobs.award_search_paging(spark, sf001).collect()}
+    assert got == want
