@@ -116,3 +116,26 @@ def test_paging_queries_equal_a_direct_expansion(spark, sf001):
                 want.add((r["keyword"], p, base + (f"&page={p}" if p else "")))
     got = {(r["keyword"], r["page"], r["url"]) for r in page_jobs.award_search_paging(spark, sf001).collect()}
     assert got == want
+
+
+def test_search_index_and_worklist_equal_a_direct_build(spark, odd_dir):
+    from tenderlake.functions.page_fields import parse_search_page
+    from tenderlake.plans import pages as page_jobs
+    from tenderlake.sources.tables import load
+
+    index = {}
+    for r in load(spark, odd_dir, "search_pages").collect():
+        for box in parse_search_page(r["html"])["boxes"]:
+            if box["award_id"] is not None:
+                index.setdefault(box["award_id"], set())
+                if box["idv"]:
+                    index[box["award_id"]].add(box["idv"])
+    got = {r["award_id"]: list(r["idvs"]) for r in page_jobs.contract_search_index(spark, odd_dir).collect()}
+    assert got == {a: sorted(v) for a, v in index.items()}
+
+    want = set()
+    for a, idvs in index.items():
+        bare = f"PIID%3A%22{a}%22"
+        want |= {(a, i, f"{bare}+REF_IDV_PIID%3A%22{i}%22") for i in idvs} if idvs else {(a, None, bare)}
+    got = {(r["award_id"], r["idv"], r["query"]) for r in page_jobs.contract_query_worklist(spark, odd_dir).collect()}
+    assert got == want
