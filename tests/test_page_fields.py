@@ -139,3 +139,22 @@ def test_search_index_and_worklist_equal_a_direct_build(spark, odd_dir):
         want |= {(a, i, f"{bare}+REF_IDV_PIID%3A%22{i}%22") for i in idvs} if idvs else {(a, None, bare)}
     got = {(r["award_id"], r["idv"], r["query"]) for r in page_jobs.contract_query_worklist(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_latest_award_page_equals_a_direct_pick(spark, odd_dir):
+    from tenderlake.functions.page_fields import parse_award_page
+    from tenderlake.plans import pages as page_jobs
+    from tenderlake.sources.tables import load
+
+    rows = load(spark, odd_dir, "award_pages").collect()
+    counts, best = {}, {}
+    for r in rows:
+        counts[r["url"]] = counts.get(r["url"], 0) + 1
+        if parse_award_page(r["html"])["has_wrapper"]:
+            key = (r["fetched_at"], r["page_id"])
+            if r["url"] not in best or key > best[r["url"]]:
+                best[r["url"]] = key
+    want = {u: (pid, t, counts[u]) for u, (t, pid) in best.items()}
+    got = {r["url"]: (r["page_id"], r["fetched_at"], r["n_fetches"])
+           for r in page_jobs.latest_award_page(spark, odd_dir).collect()}
+    assert got == want
