@@ -158,3 +158,32 @@ def test_latest_award_page_equals_a_direct_pick(spark, odd_dir):
     got = {r["url"]: (r["page_id"], r["fetched_at"], r["n_fetches"])
            for r in page_jobs.latest_award_page(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_award_extraction_equals_a_direct_join(spark, odd_dir):
+    from tenderlake.functions.page_fields import parse_award_page, parse_award_search_page
+    from tenderlake.plans import pages as page_jobs
+    from tenderlake.sources.tables import load
+
+    links = []
+    for r in load(spark, odd_dir, "award_search_pages").collect():
+        for item in parse_award_search_page(r["html"])["items"]:
+            line = item["firm_line"]
+            if line is not None and line[5:] == r["keyword"]:
+                links.append((r["page_id"], item["position"], r["keyword"], item["href"]))
+    got_links = sorted(tuple(r) for r in page_jobs.award_search_links(spark, odd_dir)
+                       .select("page_id", "position", "keyword", "href").collect())
+    assert got_links == sorted(links)
+
+    fetched = {}
+    for r in load(spark, odd_dir, "award_pages").collect():
+        facts = parse_award_page(r["html"])
+        if facts["has_wrapper"]:
+            fetched.setdefault(r["url"], []).append((r["page_id"], facts))
+    cols = ["agency", "award_year", "amount", "phase", "program", "contract_id", "duns"]
+    want = sorted((kw, pid, "https://awards.example.test" + href, *[f[c] for c in cols])
+                  for _, _, kw, href in links if href is not None
+                  for pid, f in fetched.get("https://awards.example.test" + href, []))
+    got = sorted(tuple(r) for r in page_jobs.award_page_extraction(spark, odd_dir)
+                 .select("keyword", "page_id", "url", *cols).collect())
+    assert got == want
