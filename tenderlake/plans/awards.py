@@ -65,13 +65,20 @@ def special_awards(spark: SparkSession, base_dir: str) -> DataFrame:
     return firm_awards_join(spark, base_dir).filter(is_special()).select("firm", "company", "url")
 
 
+def amount_text(c: Column) -> Column:
+    """An amount as text the way tabular tools print it: Spark's own text below 1e7, and plain digits
+    with at least one decimal above (15000000.0, not 1.5E7)."""
+    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,6)").cast("string"), "0+$", ""), "\\.$", ".0")
+    return F.when(F.abs(c) >= 1e7, plain).otherwise(c.cast("string"))
+
+
 def backfill(table: DataFrame, dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace special rows by all dump rows of their company; return (table, rejected specials)."""
     specials = table.filter(is_special())
     keep = table.filter(~is_special())
     awards = dump.filter(F.col("company").isNotNull()).select(
         "company", F.col("award_year").cast("string").alias("year"), "agency",
-        F.col("award_amount").cast("string").alias("amount"), "program", "phase",
+        amount_text(F.col("award_amount")).alias("amount"), "program", "phase",
         F.col("contract").alias("contract_id"), "duns")
     filled = specials.select("firm", "company").join(awards, "company").select(
         "firm", "company", "year", "agency", "amount", "program", "phase", F.lit("").alias("url"), "contract_id", "duns")
