@@ -81,29 +81,29 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Clusters normally ship it with ``--py-files``; when the workers cannot import it yet, a zip of
-    the package is written to the shared checkpoint folder and added to the application.
+    A zip of the package is written to the shared checkpoint folder, whatever store that is, and
+    added to the application, so that jobs also run where nobody passed ``--py-files``.
     """
-    import importlib.util
+    import io
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    _SHIPPED.add(app)
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if not os.path.isdir(local_root):
-        return
-    target = os.path.join(local_root, f"tenderlake-pkg-{uuid.uuid4().hex[:12]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for dirpath, dirnames, filenames in os.walk(pkg_dir):
-            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
-            for name in filenames:
+    package = os.path.dirname(os.path.abspath(__file__))
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package):
+            for name in names:
                 if name.endswith((".py", ".sql")):
-                    full = os.path.join(dirpath, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    assert importlib.util.find_spec("tenderlake") is not None
-    spark.sparkContext.addPyFile(target)
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/tenderlake-{uuid.uuid4().hex[:12]}.zip")
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
+    try:
+        out.write(packed.getvalue())
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target.toString())
+    _SHIPPED.add(app)
