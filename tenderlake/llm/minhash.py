@@ -8,15 +8,16 @@ reach are let go, all others are confirmed on the full sets.
 Groups of copies may be huge, so pairs are never listed in full:
 
 1. Documents with equal sets are one node.
-2. Every bucket of a band has a centre, another one in each band. A document is confirmed against the
-   centre most like it; confirmed links join documents into components.
+2. Every bucket of a band has a centre: first the document that shares its buckets with most others, as
+   the original of many copies does, then random ones. A document is confirmed against the centre most
+   like it, and confirmed links join documents into components.
 3. Only where a bucket still holds several components, pairs between them are estimated and confirmed.
    Members of one component need no further link.
 
 So all pairs that share a band are either in one component or have been judged. At a similarity of 0.75
 two documents share none of the 32 bands once in 200,000 pairs.
 
-Sets are made again from the texts of documents in candidate pairs alone. A bitmap of fixed size picks
+Sets are made again from the texts of documents that share a bucket. A bitmap of fixed size picks
 them; when it fills up, more sets than needed are made, and the joins drop them.
 
 Rows: null, empty and wordless texts have no set and stand alone; rows that share a doc_id are one
@@ -42,6 +43,8 @@ PARTS = MINIMA * BITS // 64
 #: Estimates err by some 0.04; pairs are let go only this far below the wanted similarity.
 MARGIN = 0.2
 MARKS = 1 << 26
+#: Rounds in which documents are held against centres before the remaining pairs are judged.
+STARS = 3
 
 FACTORS = mixed(np.arange(1, MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 OFFSETS = mixed(np.arange(MINIMA + 1, 2 * MINIMA + 1, dtype=np.uint64)).astype(np.uint32)
@@ -107,13 +110,12 @@ def estimated(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     return found.filter(F.col("like") >= similarity / 100 - MARGIN)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, similarity: int, size: int) -> DataFrame:
-    """``pairs`` (a, b) whose full sets are similar enough."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The full sets of the documents among ``ids``, and of few others."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot.alias("slot"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("slot", F.lit(64)).cast("int"))
     marked = np.zeros(MARKS // 64, np.int64)
-    for word, mask in ids.groupBy((F.col("slot") / 64).cast("int").alias("word")).agg(F.bit_or(bit)).toLocalIterator():
+    for word, mask in ids.select(slot.alias("slot")).groupBy((F.col("slot") / 64).cast("int").alias("word")).agg(F.bit_or(bit)).toLocalIterator():
         marked[word] = mask
     marks = docs.sparkSession.sparkContext.broadcast(marked)
 
@@ -122,10 +124,22 @@ def confirmed(pairs: DataFrame, docs: DataFrame, similarity: int, size: int) ->
         for k in np.flatnonzero((marks.value[slots // 64] >> (slots % 64)) & 1).tolist():
             yield batch.column("doc_id")[k].as_py(), signed(shingles(batch.column("text")[k].as_py(), hashes, size))
 
-    sets = stored(map_batches(docs.select("doc_id", "text", slot.alias("slot")), rows, "doc_id long, shingles array<long>"), "shingles")
+    return stored(map_batches(docs.filter("doc_id is not null").select("doc_id", "text", slot.alias("slot")), rows, "doc_id long, shingles array<long>"), "shingles")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """``pairs`` (a, b) whose full sets are similar enough."""
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(100 * shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    return cut_lineage(both.filter(100 * shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
+
+
+def with_component(members: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``members`` (band, doc_id, ...) with the component that ``links`` put each in."""
+    if links is None:
+        return members.withColumn("component", F.col("doc_id"))
+    found = components(links).withColumnRenamed("node", "doc_id")
+    return members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def link_documents(docs: DataFrame, similarity: int = SIMILARITY, size: int = WORDS) -> DataFrame:
@@ -137,26 +151,31 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY, size: int = WO
     equal = named.join(named.groupBy(key).agg(F.min("doc_id").alias("node")), key).select("doc_id", "node")
     nodes = named.join(equal.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
-    every = nodes.select("doc_id", F.explode("bands").alias("band"))
-    shared = every.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    buckets = cut_lineage(every.join(shared, "band").select("band", "doc_id", "centre"))
-
-    to_centre = buckets.filter("doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
-    closest = cut_lineage(estimated(to_centre, nodes, similarity).groupBy("b").agg(F.max_by("a", F.struct("like", "a")).alias("a")))
-    links = cut_lineage(confirmed(closest, docs, similarity, size))
-    joined = components(links)
-
-    member = buckets.join(joined, buckets.doc_id == joined.node, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    sizes = member.groupBy("band", "component").agg(F.count("*").alias("n"))
+    every = nodes.select("doc_id", F.explode("bands").alias("band")).distinct()
+    shared = cut_lineage(every.join(every.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"))
+    members = cut_lineage(shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id").select("band", "doc_id", "weight"))
+    sets = shingle_sets(docs, members.select("doc_id"), size)
+
+    links = None
+    for star in range(STARS):
+        state = with_component(members, links)
+        order = F.struct("weight", "doc_id") if star == 0 else F.xxhash64("doc_id", "band", F.lit(star))
+        centres = state.groupBy("band").agg(F.max_by(F.struct("doc_id", "component"), order).alias("centre"))
+        to_centre = state.join(centres, "band").filter("component != centre.component").select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"))
+        closest = cut_lineage(estimated(to_centre, nodes, similarity).groupBy("b").agg(F.max_by("a", F.struct("like", "a")).alias("a")))
+        found = confirmed(closest, sets, similarity)
+        links = found if links is None else links.union(found)
+
+    state = cut_lineage(with_component(members, links))
+    sizes = state.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    open_buckets = cut_lineage(member.join(largest, "band"))
+    open_buckets = cut_lineage(state.join(largest, "band"))
     x, y = open_buckets.filter("component != largest").alias("x"), open_buckets.alias("y")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id")))
     between = x.join(y, apart).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    more = cut_lineage(confirmed(cut_lineage(estimated(between, nodes, similarity).select("a", "b")), docs, similarity, size))
+    more = confirmed(cut_lineage(estimated(between, nodes, similarity).select("a", "b")), sets, similarity)
 
-    edges = links.select("a", "b").union(more).union(equal.filter("doc_id != node"))
-    found = components(edges).withColumnRenamed("node", "doc_id")
+    found = components(links.select("a", "b").union(more).union(equal.filter("doc_id != node"))).withColumnRenamed("node", "doc_id")
     return described.select("doc_id", "n_shingles").join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 

@@ -87,10 +87,14 @@ class Pieces:
 
 @dataclass
 class Lattices:
-    """Forward-filtered lattices of words. A state is a place of a word; its candidates are the pieces that end there."""
+    """Forward-filtered lattices of words. A state is a place of a word; its candidates are the pieces that end there.
+
+    States go by place, then by word, long words first.
+    """
 
     size: np.ndarray  # places of each word
-    last: np.ndarray  # last state of each word
+    rank: np.ndarray  # each word's number among the states of one place
+    first: np.ndarray  # first state of each place
     up_to: np.ndarray  # by candidate: its state, and the share of the state's candidates up to this one
     token: np.ndarray
     length: np.ndarray
@@ -116,27 +120,31 @@ def places(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
 def filtered(words: list[str], pieces: Pieces) -> Lattices:
     """Lattices of distinct ``words``, all filtered side by side, one place at a time."""
     codes, size = places(words, pieces)
-    first = np.cumsum(size) - size
-    place = np.arange(len(codes)) - np.repeat(first, size)
-    weight, token = np.zeros((len(codes), pieces.longest)), np.zeros((len(codes), pieces.longest), np.int32)
+    rank = np.empty(len(size), np.int64)
+    rank[np.argsort(-size, kind="stable")] = np.arange(len(size))
+    longer = len(size) - np.searchsorted(np.sort(size), np.arange(size.max(initial=0)), side="right")
+    first = np.cumsum(longer) - longer
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(size) - size, size)
+    state = first[place] + np.repeat(rank, size)
+    piece = np.zeros((len(codes), pieces.longest), np.int32)  # by state and length: one more than its number, or 0
     for k, hashes in enumerate(pieces.hashed(codes)):
-        at = np.flatnonzero((place >= k) & pieces.maybe[hashes >> np.uint64(44)])
+        at = np.flatnonzero(pieces.maybe[hashes >> np.uint64(44)] & (place >= k))
         found = np.minimum(np.searchsorted(pieces.hashes, hashes[at]), len(pieces.hashes) - 1)
         is_piece = pieces.hashes[found] == hashes[at]
-        weight[at[is_piece], k], token[at[is_piece], k] = pieces.weights[found[is_piece]], pieces.ids[found[is_piece]]
-    candidate = weight > 0
-    order = np.argsort(-size, kind="stable")
-    longer = len(size) - np.searchsorted(np.sort(size), np.arange(size.max(initial=0)), side="right")
-    before = np.zeros((len(size), pieces.longest))  # weight of all paths to the places before, nearest first
-    before[:, 0] = 1
-    for k, n in enumerate(longer.tolist()):
-        state = first[order[:n]] + k
-        share = np.cumsum(before[:n] * weight[state], 1)
-        total = share[:, -1:]
-        weight[state] = share / total
-        before[:n, 1:] = before[:n, :-1] / total  # only the ratios matter, so the newest is always 1
-    state, length = np.nonzero(candidate)
-    return Lattices(size, first + size - 1, state + weight[candidate], token[candidate], length + 1)
+        piece[state[at[is_piece]], k] = found[is_piece] + 1
+    weights = np.concatenate([[0.0], pieces.weights])
+    before = np.ones((len(size), 1))  # weight of all paths to the places before, nearest first
+    candidates: list[tuple[np.ndarray, ...]] = [(np.empty(0), np.empty(0, np.int32), np.empty(0, np.int64))]
+    for start, n in zip(first.tolist(), longer.tolist(), strict=True):
+        own = piece[start:start + n, :before.shape[1]]
+        share = np.cumsum(before[:n] * weights[own], 1)
+        total = share[:, -1:].copy()
+        share /= total
+        row, length = np.nonzero(own)
+        candidates.append((start + row + share[row, length], pieces.ids[own[row, length] - 1], length + 1))
+        # Only the ratios matter, so the newest is always 1.
+        before = np.concatenate([np.ones((n, 1)), before[:n, :pieces.longest - 1] / total], 1)
+    return Lattices(size, rank, first, *(np.concatenate(x) for x in zip(*candidates, strict=True)))
 
 
 def sample(words: list[str], keys: np.ndarray, before: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -147,17 +155,22 @@ def sample(words: list[str], keys: np.ndarray, before: np.ndarray, pieces: Piece
     index: dict[str, int] = {}
     which = np.array([index.setdefault(w, len(index)) for w in words], np.int64)
     lattices = filtered(list(index), pieces)
-    state, left = lattices.last[which], lattices.size[which]
+    left = lattices.size[which]
     first = np.cumsum(left) - left
+    starts = np.flatnonzero(lattices.length == 1)  # every place has a piece of its own, which comes first
     out = np.full(int(left.sum()), -1, np.int32)
-    word, keys = np.arange(len(words)), mixed(keys ^ before.astype(np.uint64))
+    word, rank, keys = np.arange(len(words)), lattices.rank[which], mixed(keys ^ before.astype(np.uint64))
     while len(word):
         draw = mixed(keys[word] + left.astype(np.uint64)) >> np.uint64(12)
-        chosen = np.searchsorted(lattices.up_to, state + draw * 2.0 ** -52 * (1 - 1e-9), side="right")
+        state = lattices.first[left - 1] + rank[word]
+        wanted, chosen = state + draw * 2.0 ** -52 * (1 - 1e-9), starts[state]
+        short = np.flatnonzero(lattices.up_to[chosen] <= wanted)
+        while len(short):
+            chosen[short] += 1
+            short = short[lattices.up_to[chosen[short]] <= wanted[short]]
         out[first[word] + left - 1] = lattices.token[chosen]
-        length = lattices.length[chosen]
-        more = left > length
-        state, word, left = (state - length)[more], word[more], (left - length)[more]
+        left = left - lattices.length[chosen]
+        word, left = word[left > 0], left[left > 0]
     return out[out >= 0], np.add.reduceat(out >= 0, first, dtype=np.int64)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.common import map_batches, merged, read
+from tenderlake.session import ship_package
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -106,6 +107,24 @@ def scan_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
                        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, redacted string")
 
 
+def redact_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by a mark; all rows and columns stay, ``n_chars`` is brought up to date."""
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for k, text in enumerate(texts):
+                if text and (spans := (base := base_spans(text)) + linked_spans(text, base, scope)):
+                    texts[k] = redacted(text, spans)
+            new = {"text": pa.array(texts, batch.schema.field("text").type)}
+            if "n_chars" in batch.schema.names:
+                new["n_chars"] = pa.array([None if t is None else len(t) for t in texts], batch.schema.field("n_chars").type)
+            yield pa.record_batch([new.get(name, batch.column(k)) for k, name in enumerate(batch.schema.names)], schema=batch.schema)
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets."""
     return scan_secrets(read(spark, folder, "documents")).drop("redacted")
