@@ -119,22 +119,9 @@ def _udf(fn):
     return score.asNondeterministic()
 
 
-def ratio_if_reachable(a: str, b: str, threshold: float) -> int:
-    """ratio(a, b), or -1 when the bag-of-characters bound proves 100 * ratio < threshold."""
-    if a == b:
-        return 100
-    if not a or not b:
-        return 0
-    m = _matcher(a, b)
-    if 100 * m.real_quick_ratio() < threshold or 100 * m.quick_ratio() < threshold:
-        return -1
-    return int(round(100 * m.ratio()))
-
-
+# All but the plain ratio expect names that are already preprocessed.
 ratio_udf = _udf(ratio)
-partial_ratio_udf = _udf(SCORERS["partial_ratio"])
-token_sort_ratio_udf = _udf(SCORERS["token_sort_ratio"])
-token_set_ratio_udf = _udf(SCORERS["token_set_ratio"])
-weighted_ratio_udf = _udf(SCORERS["weighted_ratio"])
-# The weighted scorer over names that are already preprocessed (review candidates).
-weighted_prepared_udf = _udf(weighted_ratio)
+partial_ratio_udf = _udf(partial_ratio)
+token_sort_ratio_udf = _udf(token_sort_ratio)
+token_set_ratio_udf = _udf(token_set_ratio)
+weighted_ratio_udf = _udf(weighted_ratio)

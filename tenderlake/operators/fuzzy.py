@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from tenderlake.functions.similarity import ratio_udf
 from tenderlake.session import cut_lineage, ship_package, spread_for_python
 
-FULL_THRESHOLDS = [99.5, 70.5, 0.5]
-ACCEPT_THRESHOLDS = [99.5, 70.5]
+FULL_THRESHOLDS = [99.5, 84.5, 70.5, 0.5]
+ACCEPT_THRESHOLDS = [99.5, 84.5, 70.5]
 # Candidate-prefix rows per token above which the token's rows are spread over several join tasks.
 SALT_ROWS = 2000
-MAX_SALT = 64
 _SEP = "\u0001"
 
 
@@ -68,7 +67,7 @@ def prefix(toks: Column, length: Column, threshold: float) -> Column:
 def _salts(rows: DataFrame, name: str) -> DataFrame:
     """(token, ``name``): the number of splits for tokens held by more than SALT_ROWS of ``rows``."""
     counts = rows.groupBy("token").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") > SALT_ROWS)
-    return counts.select("token", F.least(F.ceil(F.col("freq") / SALT_ROWS), F.lit(MAX_SALT)).cast("int").alias(name))
+    return counts.select("token", F.ceil(F.col("freq") / SALT_ROWS).cast("int").alias(name))
 
 
 def hot_token_splits(left: DataFrame, right: DataFrame) -> DataFrame | None:
@@ -114,9 +113,11 @@ def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float,
     ``bound`` = 200 * (shared character occurrences) / (|q| + |k|) >= 100 * ratio, computed in the
     JVM; every pair with bound >= threshold is among the rows returned.
     """
-    q_pre = queries.select("qid", F.explode(prefix(F.col("toks"), F.length("q"), threshold)).alias("token"))
-    c_pre = candidates.select("cid", F.explode(prefix(F.col("toks"), F.length("k"), threshold)).alias("token"))
-    ids = skew_join(q_pre, c_pre, "qid", "cid", hot).select("qid", "cid").distinct()
+    q_pre = queries.select("qid", F.length("q").alias("n_q"), F.explode(prefix(F.col("toks"), F.length("q"), threshold)).alias("token"))
+    c_pre = candidates.select("cid", F.length("k").alias("n_k"), F.explode(prefix(F.col("toks"), F.length("k"), threshold)).alias("token"))
+    # Names of too different a length cannot reach the threshold, whatever characters they share.
+    fits = F.lit(200.0) * F.least("n_q", "n_k") >= threshold * (F.col("n_q") + F.col("n_k"))
+    ids = skew_join(q_pre, c_pre, "qid", "cid", hot).filter(fits).select("qid", "cid").distinct()
     pairs = (ids.join(queries.select("qid", "q", F.col("toks").alias("q_toks")), "qid")
              .join(candidates.select("cid", "k", "ord", F.col("toks").alias("k_toks")), "cid"))
     overlap = F.size(F.array_intersect("q_toks", "k_toks"))
@@ -167,12 +168,15 @@ def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float
     for t in thresholds:
         pairs = candidate_pairs(pending, c_tok, t, hot).filter(F.col("bound") >= t)
         if previous is not None:
-            pairs = pairs.filter(F.col("bound") < previous)
+            # A score is rounded, so a pair can only win or tie from half a point below the best so far.
+            reached = carry.select("qid", F.col("score").alias("reached"))
+            pairs = (pairs.filter(F.col("bound") < previous).join(reached, "qid", "left")
+                     .filter(F.col("reached").isNull() | (F.col("bound") >= F.col("reached") - 0.5)).drop("reached"))
         scored = spread_for_python(pairs.select("qid", "cid", "q", "k", "ord"), "qid", "cid").select(
             "qid", "cid", ratio_udf("q", "k").alias("score"), "ord")
         if carry is not None:
             scored = scored.unionByName(carry)
-        best = _best(scored).cache()
+        best = _cut(_best(scored))
         done = best.filter(F.col("score") >= math.floor(t) + 1)
         resolved.append(done.select("qid", "cid", "score"))
         carry = best.filter(F.col("score") < math.floor(t) + 1)

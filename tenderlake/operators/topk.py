@@ -36,14 +36,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.functions.similarity import weighted_prepared_udf
+from tenderlake.functions.similarity import weighted_ratio_udf
 from tenderlake.operators.fuzzy import hot_token_splits, skew_join, sorted_tokens, token_frequencies, token_rows
 from tenderlake.session import cut_lineage, ship_package, spread_for_python
 
 TOPK_THRESHOLDS = [85.5, 55.5, 30.5, 0.5]
-# When the queries still pending times all candidates is at most this many pairs, the remaining
-# intermediate rounds are skipped and the last one runs at once: same result, fewer Spark jobs.
-DIRECT_PAIRS = 250_000
 
 
 def _with_forms(df: DataFrame, text: str) -> DataFrame:
@@ -114,18 +111,16 @@ def _keep_top(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: list[float] | None = None,
-          complete: bool = True) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: list[float] | None = None) -> DataFrame:
     """Per query, the k candidates with the highest weighted score, ties to the smallest ``cid``.
 
     ``queries``: (qid, q) with distinct qid; ``candidates``: (cid, k) with distinct string cid; both
     texts already preprocessed. Returns (qid, cid, score, rank), rank 1..k, fewer rows only when
-    there are fewer than k candidates. With ``complete=False`` only the given rounds run and queries
-    they do not resolve keep the best candidates seen (possibly fewer than k, possibly not the best).
+    there are fewer than k candidates.
     """
     ship_package(queries.sparkSession)
     thresholds = list(TOPK_THRESHOLDS if thresholds is None else thresholds)
-    if complete and thresholds[-1] != 0.5:
+    if thresholds[-1] != 0.5:
         thresholds.append(0.5)
     candidates = cut_lineage(candidates.select("cid", "k"))
     freqs = cut_lineage(token_frequencies(candidates, "k"))
@@ -140,10 +135,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
     resolved: list[DataFrame] = []
     carry = None
     previous = None
-    n_candidates = c.count()
-    i = 0
-    while i < len(thresholds):
-        t = thresholds[i]
+    for i, t in enumerate(thresholds):
         pairs = _prefix_pairs(pending, c, t, hot_chars).withColumn("word_hit", F.lit(False))
         if i == 0:
             pairs = pairs.unionByName(_word_pairs(pending, groups, hot_words))
@@ -158,7 +150,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
         # Word-sharing pairs are scored whatever their bound: their floor is not part of it.
         keep = keep | F.col("word_hit")
         scored = (spread_for_python(feats.filter(keep).select("qid", "cid", "q", "k"), "qid", "cid")
-                  .select("qid", "cid", weighted_prepared_udf("q", "k").alias("score")))
+                  .select("qid", "cid", weighted_ratio_udf("q", "k").alias("score")))
         if carry is not None:
             scored = scored.unionByName(carry).dropDuplicates(["qid", "cid"])
         top = cut_lineage(_keep_top(scored, k))
@@ -171,13 +163,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, thresholds: lis
         n_pending = pending.count()
         if n_pending == 0:
             break
-        i += 1
-        if complete and i < len(thresholds) - 1 and n_pending * n_candidates <= DIRECT_PAIRS:
-            i = len(thresholds) - 1
     out = resolved[0]
     for part in resolved[1:]:
         out = out.unionByName(part)
-    if not complete or n_pending == 0:
+    if n_pending == 0:
         return out.unionByName(_keep_top(carry, k))
     # Unseen pairs of the queries left share no character: score 0. Fewer than k positives
     # remain per query, so the 2k smallest ids overall hold their best zero-score candidates.

@@ -32,9 +32,7 @@ def firm_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     candidates = matching.company_candidates(load(spark, base_dir, "award_dump"))
     accepted = matching.accept(matching.match_rows(firms, candidates))
     final = matching.apply_overrides(accepted, load(spark, base_dir, "name_overrides"), out="final_keyword")
-    ordered = final.join(firms.select("legal_business_name", "city", "state", "first_row_ord"),
-                         ["legal_business_name", "city", "state"])
-    return ordered.groupBy("legal_business_name").agg(
+    return final.groupBy("legal_business_name").agg(
         F.max_by("final_keyword", "first_row_ord").alias("keyword")).withColumnRenamed("legal_business_name", "firm")
 
 
@@ -177,16 +175,14 @@ def review_candidates(dump: DataFrame) -> DataFrame:
         .withColumn("cand_p", match_key(drop_latin1("candidate")))
 
 
-def ranked_candidates(void: DataFrame, candidates: DataFrame, k: int = 5, complete: bool = True,
-                      thresholds: list[float] | None = None) -> DataFrame:
+def ranked_candidates(void: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` candidates per void firm by the weighted scorer (ties: candidate in code-point order).
 
     The exact pruned top-k of ``tenderlake.operators.topk``: only pairs that can reach a firm's
     top k are scored, never every firm against every candidate.
     """
     firms = void.select(F.col("firm").alias("qid"), match_key(drop_latin1(normalize_name("firm"))).alias("q")).distinct()
-    ranked = topk.top_k(firms, candidates.select(F.col("candidate").alias("cid"), F.col("cand_p").alias("k")),
-                        k=k, thresholds=thresholds, complete=complete)
+    ranked = topk.top_k(firms, candidates.select(F.col("candidate").alias("cid"), F.col("cand_p").alias("k")), k=k)
     return ranked.join(candidates.select(F.col("candidate").alias("cid"), "company"), "cid").select(
         F.col("qid").alias("firm"), F.col("cid").alias("candidate"), "company", "score", "rank")
 
@@ -211,19 +207,6 @@ def void_candidate_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide_candidates(ranked, void)
 
 
-def void_firm_candidates_blocked(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Faster review candidates: one pruning round only, so only names sharing a word with the firm
-    or nearly all of its characters are scored.
-
-    A firm with fewer than five such names gets a shorter list, and a listed name may be outranked
-    by an unscored one; the exhaustive table is void_candidate_table.
-    """
-    void = cut_lineage(void_firms(spark, base_dir))
-    ranked = ranked_candidates(void, review_candidates(load(spark, base_dir, "award_dump")),
-                               complete=False, thresholds=[85.5])
-    return wide_candidates(ranked, void)
-
-
 def run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of a full run: pages read, records, rejects, contracts, firms, accepted, awards."""
     from tenderlake.operators import rollup

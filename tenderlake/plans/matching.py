@@ -8,6 +8,8 @@ sequence-matching ratio (query = vendor) through the exact pruned join of
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def match_rows(firms: DataFrame, candidates: DataFrame) -> DataFrame:
     best = best_companies(firms, candidates).select(
         "legal_business_name", F.col("company").alias("best_company"), F.col("city").alias("best_city"),
         F.col("state").alias("best_state"), "score")
-    return firms.select("legal_business_name", "city", "state").join(best, "legal_business_name")
+    return firms.select("legal_business_name", "city", "state", "first_row_ord").join(best, "legal_business_name")
 
 
 MATCH_COLUMNS = ["legal_business_name", "city", "state", "best_company", "best_city", "best_state", "score",
@@ -145,8 +147,10 @@ def resume_match_table(spark: SparkSession, base_dir: str, partial: DataFrame) -
     firms, candidates = _inputs(spark, base_dir)
     trio = ["legal_business_name", "city", "state"]
     done = (partial.select(*trio, "best_company", "best_city", "best_state", "score")
-            .dropDuplicates(trio).join(firms.select(*trio), trio, "left_semi"))
-    todo = firms.join(done.select(*trio), trio, "left_anti")
+            .dropDuplicates(trio).alias("done"))
+    firms = firms.alias("firms")
+    same = reduce(lambda a, b: a & b, [F.col(f"done.{c}").eqNullSafe(F.col(f"firms.{c}")) for c in trio])
+    done, todo = done.join(firms, same, "left_semi"), firms.join(done, same, "left_anti")
     fresh = match_rows(todo, candidates)
     rows = done.unionByName(fresh.select(*done.columns))
     table = apply_overrides(accept(rows), load(spark, base_dir, "name_overrides"))
@@ -222,7 +226,7 @@ def similarity_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _prepared_scores(spark: SparkSession, base_dir: str, udf) -> DataFrame:
     pairs = _override_pairs(spark, base_dir)
-    return pairs.select("entry_id", udf(match_key_ascii("firm"), match_key_ascii("company")).alias("score"))
+    return pairs.select("entry_id", udf(*(F.coalesce(match_key_ascii(c), F.lit("")) for c in ("firm", "company"))).alias("score"))
 
 
 def similarity_partial(spark: SparkSession, base_dir: str) -> DataFrame:

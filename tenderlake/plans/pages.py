@@ -125,22 +125,19 @@ UPSERT_COLUMNS = ["url", "award_id", "mod_number", "total_obligated_amount", "le
 def url_table(mods: DataFrame) -> DataFrame:
     """The contract table keyed by url: per url the landed row with the largest row_ord, source 'mods'."""
     last = mods.groupBy("url").agg(F.max_by(F.struct(*UPSERT_COLUMNS[1:]), F.col("row_ord")).alias("_w"))
-    return last.select("url", *[F.col("_w")[c].alias(c) for c in UPSERT_COLUMNS[1:]], F.lit("mods").alias("source"))
+    return last.select("url", *[F.col("_w")[c].alias(c) for c in UPSERT_COLUMNS[1:]], F.lit("mods").alias("source"),
+                       F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(None).cast("long").alias("fetch_id"))
 
 
 def merge_by_url(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """One row per url: the newest fresh page record if the url has one (latest fetched_at, then
-    largest fetch_id), else the current row unchanged. Merging the same fresh records again
-    changes nothing."""
-    old = current.select(*UPSERT_COLUMNS, "source", F.struct(
-        F.lit(0).alias("p"), F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(None).cast("long").alias("i"))
-        .alias("_rank"))
-    new = fresh.select(*UPSERT_COLUMNS, F.lit("page").alias("source"), F.struct(
-        F.lit(1).alias("p"), F.col("fetched_at").cast("timestamp_ntz").alias("t"), F.col("fetch_id").alias("i"))
-        .alias("_rank"))
-    win = old.unionByName(new).groupBy("url").agg(
-        F.max_by(F.struct(*UPSERT_COLUMNS[1:], "source"), F.col("_rank")).alias("_w"))
-    return win.select("url", *[F.col("_w")[c].alias(c) for c in UPSERT_COLUMNS[1:]], F.col("_w.source").alias("source"))
+    """One row per url: the newest page record, merged before or fresh (latest fetched_at, then largest
+    fetch_id), else the landed row. The order of merges does not matter, and merging the same records
+    again changes nothing."""
+    fetch = [F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), F.col("fetch_id").cast("long").alias("fetch_id")]
+    both = current.select(*UPSERT_COLUMNS, "source", *fetch).unionByName(fresh.select(*UPSERT_COLUMNS, F.lit("page").alias("source"), *fetch))
+    rest = [*UPSERT_COLUMNS[1:], "source", "fetched_at", "fetch_id"]
+    win = both.groupBy("url").agg(F.max_by(F.struct(*rest), F.struct(F.col("source") == "page", "fetched_at", "fetch_id")).alias("_w"))
+    return win.select("url", *[F.col("_w")[c].alias(c) for c in rest])
 
 
 def upsert_contract_table(spark: SparkSession, table_dir: str, fresh: DataFrame) -> DataFrame:
@@ -194,7 +191,7 @@ def contract_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     table_dir = work_dir(spark, "contract-upsert")
     create_contract_table(load(spark, base_dir, "contract_mods"), table_dir)
     fresh = contract_records(spark, base_dir).filter("valid")
-    return upsert_contract_table(spark, table_dir, fresh)
+    return upsert_contract_table(spark, table_dir, fresh).select(*UPSERT_COLUMNS, "source")
 
 
 # ---------------------------------------------------------------- search pages and work lists

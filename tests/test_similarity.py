@@ -52,15 +52,6 @@ def test_bag_bound_never_below_ratio(a, b):
         assert 200 * common / (len(a) + len(b)) >= 100 * s.ratio_raw(a, b) - 1e-9
 
 
-def test_ratio_if_reachable_agrees_above_threshold():
-    rng = random.Random(7)
-    for _ in range(500):
-        a = "".join(rng.choice("abcde ") for _ in range(rng.randint(0, 10)))
-        b = "".join(rng.choice("abcde ") for _ in range(rng.randint(0, 10)))
-        r = s.ratio_if_reachable(a, b, 60.5)
-        assert r == s.ratio(a, b) or (r == -1 and s.ratio(a, b) <= 60)
-
-
 def test_scorer_queries_equal_the_python_scorers(spark, odd_dir):
     from tenderlake.plans import matching
     from tenderlake.sources.tables import load
