@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffled_once(spark: SparkSession) -> Iterator[None]:
+    """Results taken inside leave no shuffle files behind; for large steps that nothing reads again."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str) -> DataFrame:
     """Apply ``rows`` to every Arrow batch of ``df``; it yields one tuple per output row."""
     ship_package(df.sparkSession)

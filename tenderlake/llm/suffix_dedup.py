@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.common import map_batches, merged, mixed, read
+from tenderlake.llm.common import map_batches, merged, mixed, read, shuffled_once
 from tenderlake.session import ship_package
 
 LENGTH, GRAM = 50, 24
-MARK_BITS = 26
+MARK_BITS = 28
 #: Windows in one stretch at most, and bytes of stretches ranked together.
 STRETCH, RANKED_BYTES = 64, 4_000_000
 
@@ -78,7 +78,8 @@ def shared_names(docs: DataFrame) -> np.ndarray:
     found = docs.mapInArrow(run, "name long, doc_id long").groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     slot = F.shiftright("name", 40 - MARK_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    words = found.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    with shuffled_once(docs.sparkSession):
+        words = found.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
     marks[words["word"].to_numpy()] = words["bits"].to_numpy()
     return marks
@@ -99,12 +100,12 @@ def shared_text(docs: DataFrame, marks: np.ndarray) -> DataFrame:
                     slot = (name[start] >> np.uint64(64 - MARK_BITS)).astype(np.int64)
                     marked = ((sent.value[slot >> 6] >> (slot & 63)) & 1).astype(bool)
                     start, size = start[marked], size[marked]
-                    out.append((np.full(len(start), doc_id), name[start].astype(np.int64), start, [text[a:b] for a, b in zip(start.tolist(), (start + size + LENGTH - 1).tolist(), strict=True)]))
+                    out.append((np.full(len(start), doc_id), (name[start] >> np.uint64(32)).astype(np.uint32).view(np.int32), start, [text[a:b] for a, b in zip(start.tolist(), (start + size + LENGTH - 1).tolist(), strict=True)]))
                 ids, name, start, texts = zip(*out, strict=True)
-                yield pa.record_batch({"name": pa.array(np.concatenate(name), pa.int64()), "doc_id": pa.array(np.concatenate(ids), pa.int64()),
+                yield pa.record_batch({"name": pa.array(np.concatenate(name), pa.int32()), "doc_id": pa.array(np.concatenate(ids), pa.int64()),
                                        "start": pa.array(np.concatenate(start), pa.int64()), "text": pa.array([t for ts in texts for t in ts], pa.binary())})
 
-    return docs.mapInArrow(run, "name long, doc_id long, start long, text binary")
+    return docs.mapInArrow(run, "name int, doc_id long, start long, text binary")
 
 
 def ranks(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
