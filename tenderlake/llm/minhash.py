@@ -44,7 +44,7 @@ PARTS = MINIMA * BITS // 64
 MARGIN = 0.2
 MARKS = 1 << 26
 #: Rounds in which documents are held against centres before the remaining pairs are judged.
-STARS = 3
+STARS = 2
 
 FACTORS = mixed(np.arange(1, MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 OFFSETS = mixed(np.arange(MINIMA + 1, 2 * MINIMA + 1, dtype=np.uint64)).astype(np.uint32)
