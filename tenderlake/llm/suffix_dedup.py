@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.common import map_batches, merged, mixed, read, shuffled_once
-from tenderlake.session import ship_package
+from tenderlake.session import cut_lineage, ship_package
 
 LENGTH, GRAM = 50, 24
 MARK_BITS = 28
@@ -173,7 +173,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     named = docs.filter("doc_id is not null")
-    places = lost_places(shared_text(named, shared_names(named))).groupBy("doc_id").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+    marks = shared_names(named)
+    with shuffled_once(docs.sparkSession):  # the stretches outweigh the texts; they are gone before the texts are joined
+        lost = cut_lineage(lost_places(shared_text(named, marks)))
+    places = lost.groupBy("doc_id").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc_id, text, a, b in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "a", "b")), strict=True):
