@@ -8,14 +8,15 @@ reach are let go, all others are confirmed on the full sets.
 Groups of copies may be huge, so pairs are never listed in full:
 
 1. Documents with equal sets are one node.
-2. Every bucket of a band has a centre: first the document that shares its buckets with most others, as
-   the original of many copies does, then random ones. A document is confirmed against the centre most
-   like it, and confirmed links join documents into components.
-3. Only where a bucket still holds several components, pairs between them are estimated and confirmed.
-   Members of one component need no further link.
+2. Every bucket of a band has a centre: the document that shares its buckets with most others, as the
+   original of many copies does. A document is confirmed against the centre most like it, and confirmed
+   links join documents into components.
+3. Documents whose buckets still hold several components are candidates for each other only if they share
+   one of their rarest shingles. Copies edited too far to be similar differ in just those, so a large group
+   of them makes few pairs. These are estimated and confirmed.
 
-So all pairs that share a band are either in one component or have been judged. At a similarity of 0.75
-two documents share none of the 32 bands once in 200,000 pairs.
+So all similar pairs that share a band are either in one component or have been judged. At a similarity of
+0.75 two documents share none of the 32 bands once in 200,000 pairs.
 
 Sets are made again from the texts of documents that share a bucket. A bitmap of fixed size picks
 them; when it fills up, more sets than needed are made, and the joins drop them.
@@ -43,8 +44,6 @@ PARTS = MINIMA * BITS // 64
 #: Estimates err by some 0.04; pairs are let go only this far below the wanted similarity.
 MARGIN = 0.2
 MARKS = 1 << 26
-#: Rounds in which documents are held against centres before the remaining pairs are judged.
-STARS = 2
 
 FACTORS = mixed(np.arange(1, MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 OFFSETS = mixed(np.arange(MINIMA + 1, 2 * MINIMA + 1, dtype=np.uint64)).astype(np.uint32)
@@ -134,12 +133,24 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return cut_lineage(both.filter(100 * shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
-def with_component(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``members`` (band, doc_id, ...) with the component that ``links`` put each in."""
-    if links is None:
-        return members.withColumn("component", F.col("doc_id"))
-    found = components(links).withColumnRenamed("node", "doc_id")
-    return members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def sharing_rare(docs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) of ``docs`` (doc_id, component) from different components that may be similar enough.
+
+    With the shingles of each document in one order, rare ones first, what follows the first shingle that two
+    documents share bounds all they share. So similar documents share one of their first few, and the edits
+    that keep a copy from being similar to the others come before all that it shares with them.
+    """
+    each = docs.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    known = each.groupBy("shingle").agg(F.count("*").alias("known")).filter("known > 1")
+    ordered = each.join(known, "shingle").groupBy("doc_id", "component", "n").agg(F.sort_array(F.collect_list(F.struct("known", "shingle"))).alias("common"))
+    # A shingle of one document alone comes before those in ``common``; ``rest`` counts a shingle and all after it.
+    placed = ordered.select("doc_id", "component", "n", F.size("common").alias("shared"), F.posexplode("common")).select(
+        "doc_id", "component", "n", "col.shingle", (F.col("shared") - F.col("pos")).alias("rest")).filter(100 * F.col("rest") >= similarity * F.col("n"))
+    placed = cut_lineage(placed)
+    x, y = placed.alias("x"), placed.alias("y")
+    fits = (100 + similarity) * F.least("x.rest", "y.rest") >= similarity * (F.col("x.n") + F.col("y.n"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component")) & fits).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
 
 
 def link_documents(docs: DataFrame, similarity: int = SIMILARITY, size: int = WORDS) -> DataFrame:
@@ -156,26 +167,17 @@ def link_documents(docs: DataFrame, similarity: int = SIMILARITY, size: int = WO
     members = cut_lineage(shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id").select("band", "doc_id", "weight"))
     sets = shingle_sets(docs, members.select("doc_id"), size)
 
-    links = None
-    for star in range(STARS):
-        state = with_component(members, links)
-        order = F.struct("weight", "doc_id") if star == 0 else F.xxhash64("doc_id", "band", F.lit(star))
-        centres = state.groupBy("band").agg(F.max_by(F.struct("doc_id", "component"), order).alias("centre"))
-        to_centre = state.join(centres, "band").filter("component != centre.component").select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        closest = cut_lineage(estimated(to_centre, nodes, similarity).groupBy("b").agg(F.max_by("a", F.struct("like", "a")).alias("a")))
-        found = confirmed(closest, sets, similarity)
-        links = found if links is None else links.union(found)
-
-    state = cut_lineage(with_component(members, links))
-    sizes = state.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    open_buckets = cut_lineage(state.join(largest, "band"))
-    x, y = open_buckets.filter("component != largest").alias("x"), open_buckets.alias("y")
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-    between = x.join(y, apart).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    more = confirmed(cut_lineage(estimated(between, nodes, similarity).select("a", "b")), sets, similarity)
-
-    found = components(links.select("a", "b").union(more).union(equal.filter("doc_id != node"))).withColumnRenamed("node", "doc_id")
+    centres = members.groupBy("band").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("a"))
+    to_centre = members.join(centres, "band").filter("doc_id != a").select("a", F.col("doc_id").alias("b"))
+    closest = cut_lineage(estimated(to_centre, nodes, similarity).groupBy("b").agg(F.max_by("a", F.struct("like", "a")).alias("a")))
+    links = confirmed(closest, sets, similarity)
+
+    state = members.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed_buckets = state.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("band")
+    apart = cut_lineage(state.join(mixed_buckets, "band").select("doc_id", "component").distinct())
+    more = confirmed(cut_lineage(estimated(sharing_rare(apart, sets, similarity), nodes, similarity).select("a", "b")), sets, similarity)
+
+    found = components(links.union(more).union(equal.filter("doc_id != node"))).withColumnRenamed("node", "doc_id")
     return described.select("doc_id", "n_shingles").join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
