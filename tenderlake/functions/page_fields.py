@@ -104,7 +104,9 @@ def parse_search_page(html: str) -> dict:
         nxt = doc.next_sibling(thirty, "b")
         if nxt is not None:
             total = _to_int(nxt.text())
-    return {"boxes": boxes, "links": links, "total": total}
+    headings = doc.find_all("span", lambda n: n.has_class("results_heading"))
+    bold = list(doc.find_all("b", within=headings[1])) if len(headings) > 1 else []
+    return {"boxes": boxes, "links": links, "total": total, "heading_total": _to_int(bold[-1].text()) if bold else None}
 
 
 def _to_int(text: str) -> int | None:

@@ -40,6 +40,7 @@ SEARCH_PARSE = T.StructType([
                                                      T.StructField("idv", T.StringType())]))),
     T.StructField("links", T.ArrayType(T.StringType())),
     T.StructField("total", T.LongType()),
+    T.StructField("heading_total", T.LongType()),
 ])
 
 AWARD_SEARCH_PARSE = T.StructType([

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.names import drop_latin1, match_key, normalize_name
-from tenderlake.operators import cleaning, topk
+from tenderlake.operators import topk
 from tenderlake.plans import matching, pages
-from tenderlake.plans.contracts import clean_mods
 from tenderlake.schemas import AWARD_COLUMNS, AWARD_HEADERS
 from tenderlake.session import cut_lineage, work_dir
 from tenderlake.sources.tables import load, write_table
@@ -28,12 +27,12 @@ def _null() -> Column:
 
 def firm_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """One keyword per vendor name: the final keyword of its row with the largest first_row_ord."""
-    firms = cleaning.distinct_firms(clean_mods(spark, base_dir).select("legal_business_name", "city", "state", "row_ord"))
-    candidates = matching.company_candidates(load(spark, base_dir, "award_dump"))
-    accepted = matching.accept(matching.match_rows(firms, candidates))
-    final = matching.apply_overrides(accepted, load(spark, base_dir, "name_overrides"), out="final_keyword")
-    return final.groupBy("legal_business_name").agg(
-        F.max_by("final_keyword", "first_row_ord").alias("keyword")).withColumnRenamed("legal_business_name", "firm")
+    return last_keywords(matching.decided_matches(spark, base_dir))
+
+
+def last_keywords(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("legal_business_name").agg(
+        F.max_by("search_keyword", "first_row_ord").alias("keyword")).withColumnRenamed("legal_business_name", "firm")
 
 
 def awards_for_keywords(keywords: DataFrame, extracted: DataFrame) -> DataFrame:
@@ -212,16 +211,18 @@ def run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     from tenderlake.operators import rollup
     from tenderlake.plans import contracts
 
-    records = pages.contract_records(spark, base_dir)
-    match = matching.built_match_table(spark, base_dir)
+    records = cut_lineage(pages.contract_records(spark, base_dir).select("valid"))
+    match = cut_lineage(matching.decided_matches(spark, base_dir))
+    joined = cut_lineage(awards_for_keywords(last_keywords(match), pages.award_page_extraction(spark, base_dir)))
+    awards, _ = backfill(joined, load(spark, base_dir, "award_dump"))
     measures = [
-        ("pages_read", load(spark, base_dir, "contract_pages")),
+        ("pages_read", records),
         ("records_extracted", records.filter("valid")),
         ("pages_rejected", records.filter(~F.col("valid"))),
         ("contracts", rollup.contract_rollup(contracts.clean_mods(spark, base_dir))),
         ("firms", match),
         ("firms_accepted", match.filter(F.col("search_keyword").isNotNull() & (F.col("search_keyword") != ""))),
-        ("awards_written", backfilled_table(spark, base_dir)),
+        ("awards_written", awards),
     ]
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("measure"), "n") for name, df in measures]
     return reduce(DataFrame.unionByName, parts)

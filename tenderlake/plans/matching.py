@@ -100,6 +100,12 @@ MATCH_COLUMNS = ["legal_business_name", "city", "state", "best_company", "best_c
                  "search_keyword"]
 
 
+def decided_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vendor triples with ``first_row_ord`` and the search keyword that acceptance and overrides leave."""
+    firms, candidates = _inputs(spark, base_dir)
+    return apply_overrides(accept(match_rows(firms, candidates)), load(spark, base_dir, "name_overrides"))
+
+
 def match_table(firms: DataFrame, candidates: DataFrame, overrides: DataFrame) -> DataFrame:
     accepted = accept(match_rows(firms, candidates))
     return apply_overrides(accepted, overrides).select(*MATCH_COLUMNS)

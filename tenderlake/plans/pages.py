@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.missing import null_missing
 from tenderlake.operators import pages, rollup
 from tenderlake.schemas import CONTRACT_COLUMNS
-from tenderlake.sources.tables import load, write_table
+from tenderlake.sources.tables import load, read_table, write_table
 from tenderlake.session import cut_lineage, work_dir
 
 AWARD_SEARCH_PATH = "/search/award/all/?firm="
@@ -85,6 +85,14 @@ def contract_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_contracts(valid_records(spark, base_dir))
 
 
+def contract_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The contract table written as CSV with a header row to a fresh run folder, and read back from there."""
+    path = work_dir(spark, "contracts-csv")
+    table = valid_records(spark, base_dir).select(*CONTRACT_COLUMNS).withColumnRenamed("dban", "DBAN")
+    write_table(table, path, "csv")
+    return read_table(spark, path, table.schema, "csv")
+
+
 def write_contract_table(records: DataFrame, table_path: str, rejects_path: str, fmt: str = "parquet") -> None:
     """Write the exported contract table and the rejects with their reasons."""
     valid = export_contracts(records.filter("valid"))
@@ -233,6 +241,14 @@ def result_paging(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("page_id", (F.col("i") * CONTRACT_PAGE_SIZE).cast("int").alias("start"))
 
 
+def heading_paging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contract search page: the total in its second results heading, which a search for one award
+    shows even on a short page, and how many result pages that search has."""
+    parsed = parsed_search_pages(spark, base_dir)
+    n_pages = F.floor(F.col("heading_total") / CONTRACT_PAGE_SIZE) + 1
+    return parsed.select("page_id", "heading_total", n_pages.cast("bigint").alias("n_pages"))
+
+
 def parsed_award_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.parse_award_search_pages(load(spark, base_dir, "award_search_pages"))
 

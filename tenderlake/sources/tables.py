@@ -19,7 +19,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         return reader.parquet(path)
     if fmt == "csv":
         return (reader.option("header", True).option("multiLine", True).option("escape", '"')
-                .option("mode", "PERMISSIVE").csv(path))
+                .option("mode", "PERMISSIVE")
+                .option("nullValue", "\0")  # fields without anything are null, quoted empty ones are empty text
+                .csv(path))
     raise ValueError(f"unsupported format {fmt!r}")
 
 

@@ -56,3 +56,19 @@ def test_award_search_worklist_against_a_direct_count(spark, sf0001):
     want = {k: ("/search/award/all/?firm=" + k.replace("&", "%20%26%20"), counts.get(k, 0), counts.get(k, 0) > 0)
             for k in keywords}
     assert got == want
+
+
+def test_contract_table_comes_back_from_csv_unchanged(spark, odd_dir):
+    want = pages.valid_records(spark, odd_dir).select(*CONTRACT_COLUMNS).withColumnRenamed("dban", "DBAN")
+    got = pages.contract_export_csv(spark, odd_dir)
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_csv_keeps_hard_text(spark, tmp_path):
+    # Made-up text with everything the format itself uses.
+    texts = [" padded ", 'a "quoted", part', "back\\slash\\", "two\nlines", "two\r\nlines", "one\rreturn", "", "null", "N/A", "0001", '"', '\\"', "#x", "é<b>"]
+    df = spark.createDataFrame([(k, t, "end") for k, t in enumerate(texts)], "k int, t string, last string")
+    write_table(df, str(tmp_path / "hard"), "csv")
+    got = read_table(spark, str(tmp_path / "hard"), df.schema, "csv").orderBy("k").collect()
+    assert [(r.t, r.last) for r in got] == [(t, "end") for t in texts]

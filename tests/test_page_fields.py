@@ -78,7 +78,9 @@ def test_search_page_boxes_links_and_counter():
             '<a title="Click here to drill down by Referenced IDV"> I7 </a></table>')
     p = pf.parse_search_page(html)
     assert p["boxes"] == [{"award_id": "A1", "idv": None}, {"award_id": "A2", "idv": "I7"}]
-    assert p["links"] == ["/v?id=1"] and p["total"] == 61
+    assert p["links"] == ["/v?id=1"] and p["total"] == 61 and p["heading_total"] is None
+    heading = '<span class="results_heading">Results</span><span class="results_heading"><b>1</b> - <b>7</b> of <b>7</b></span>'
+    assert pf.parse_search_page(heading)["heading_total"] == 7 and pf.parse_search_page(heading)["total"] is None
 
 
 def test_award_search_items_and_counter():
