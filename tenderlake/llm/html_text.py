@@ -5,8 +5,9 @@ punctuation and link text are added up per path, because repeated layout (menus,
 paths just as paragraphs of an article do. Each path gets two ratios, text per block and punctuation
 per character outside links; they are smoothed over the neighbouring blocks, fused by a product, and
 paths above a share of the page's best are content. The article is the smallest element around nine
-tenths of that content; its short lines, such as headings, stay. Elements that by tag, role or class
-are menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles or comments never count.
+tenths of that content; its short lines, such as headings, stay.
+Elements that by tag, role or class are menus, headers, footers, sidebars, notices, adverts, forms, scripts,
+styles or comments do not count, unless a name or a form is around an article or most of the page.
 
 Pages are independent: one pass, no shuffle. Null, empty and textless pages give an empty text; broken
 markup is read as browsers do (unclosed paragraphs end at the next, a cut-off tag is dropped).
@@ -46,10 +47,13 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies complementary disqus footer gdpr header login menu modal nav navbar navigation newsletter notice notices "
     "notification pager pagination popup promo promoted promotion recommended related replies reviews search share sharing sidebar "
     "signup social sponsor sponsored subscribe subscription teaser teasers toolbar widget".split())
+#: Words that may stand beside those in a name; any other word, as in "has-sidebar", makes it say something else.
+NEUTRAL_NAMES = frozenset("area bar block body box container content inner item list section wrapper".split())
 LINES = frozenset("p li td th dt dd h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption".split())
 ARTICLE = frozenset("article main".split())
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،।]")
+BY_NAME, BY_TAG = 1, 2
 SHARE_OF_BEST = 0.1
 SHARE_INSIDE = 0.9
 
@@ -62,25 +66,53 @@ class Block:
     linked: int
 
 
-def is_furniture(tag: str, attributes: str, inside: list[str]) -> bool:
+def is_named_furniture(attributes: str) -> bool:
+    """Whether a whole class, id or role names page furniture, or the element is hidden."""
+    for value in (a or b or c for a, b, c in NAMES.findall(attributes)):
+        for name in value.split():
+            words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+            if words & FURNITURE_NAMES and words <= FURNITURE_NAMES | NEUTRAL_NAMES:
+                return True
+    return bool(HIDDEN.search(attributes))
+
+
+def furniture(tag: str, attributes: str, inside: list[str]) -> int:
+    """0 for an element that may hold article text, ``BY_NAME`` or ``BY_TAG`` for page furniture."""
     if tag in FURNITURE:
-        return not (tag == "header" and any(t in ARTICLE for t in inside))
+        return BY_NAME if tag == "form" else 0 if tag == "header" and any(t in ARTICLE for t in inside) else BY_TAG
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-    return bool(FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))) or bool(HIDDEN.search(attributes))
+        return 0
+    return BY_NAME * is_named_furniture(attributes)
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks outside page furniture, in page order."""
+    found, wrappers = parsed(page, frozenset())
+    return parsed(page, wrappers)[0] if wrappers else found
+
+
+def parsed(page: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[int]]:
+    """Text blocks, and the places of elements that are named as furniture but are around the article.
+
+    Those are around an article or main element (one inside another article is a comment), or around most of
+    the text while no other article or main element has a claim to it. ``wrappers`` count as plain elements.
+    """
     out: list[Block] = []
     tags: list[str] = []
     ids: list[int] = []
-    dropped: list[bool] = []
+    dropped: list[int] = []
     parts: list[str] = []
-    linked = opened = 0
+    #: Per named element: its place, the text and articles before it and up to its end, and the articles around it.
+    named: dict[int, list[int]] = {}
+    linked = size = articles = free = 0
     in_link = False
 
+    def leave(k: int) -> None:
+        for place in ids[k:]:
+            if place in named:
+                named[place][2:4] = size, articles
+        del tags[k:], ids[k:], dropped[k:]
+
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
@@ -90,7 +122,9 @@ def blocks(page: str) -> list[Block]:
         linked = 0
 
     def shown(text: str) -> None:
-        nonlocal linked
+        nonlocal linked, size
+        if not (dropped and dropped[-1] == BY_TAG):
+            size += len(text.strip())
         if text and not (dropped and dropped[-1]):
             parts.append(text)
             linked += len(text) * in_link
@@ -101,14 +135,14 @@ def blocks(page: str) -> list[Block]:
         shown(page[at:m.start() if m else len(page)])
         if not m:
             break
-        at, ending, tag = m.end(), m[1], (m[2] or "").lower()
+        place, at, ending, tag = m.start(), m.end(), m[1], (m[2] or "").lower()
         if not tag:
             continue
         if tag in RAW and not ending:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
             continue
-        if tag in INLINE and not (dropped and dropped[-1]) and (ending or tag in VOID or not is_furniture(tag, m[3], tags)):
+        if tag in INLINE and not (dropped and dropped[-1]) and (ending or tag in VOID or place in wrappers or not furniture(tag, m[3], tags)):
             in_link = not ending if tag == "a" else in_link
             if tag in ("br", "img"):
                 parts.append(" ")
@@ -121,21 +155,27 @@ def blocks(page: str) -> list[Block]:
         if ending:
             if tag in tags:
                 close()
-                k = len(tags) - 1 - tags[::-1].index(tag)
-                del tags[k:], ids[k:], dropped[k:]
+                leave(len(tags) - 1 - tags[::-1].index(tag))
             continue
         if tag in INLINE and dropped and dropped[-1]:
             continue
         close()
         last = tags[-1] if tags else ""
         if last == "p" and tag not in INLINE or last in IMPLIED_END.get(tag, ()):
-            del tags[-1:], ids[-1:], dropped[-1:]
-        opened += 1
-        dropped.append(bool(dropped and dropped[-1]) or is_furniture(tag, m[3], tags))
+            leave(len(tags) - 1)
+        kind, around = 0 if place in wrappers else furniture(tag, m[3], tags), dropped[-1] if dropped else 0
+        if kind == BY_NAME and around != BY_TAG:
+            named[place] = [size, articles, 0, 0, sum(t in ARTICLE for t in tags)]
+        if tag in ARTICLE and around != BY_TAG and "article" not in tags and not is_named_furniture(m[3]):
+            articles += 1
+        free += tag in ARTICLE and not around
+        dropped.append(max(kind, around))
         tags.append(tag)
-        ids.append(opened)
+        ids.append(place)
     close()
-    return out
+    leave(0)
+    return out, frozenset(place for place, (before, earlier, after, later, outer) in named.items()
+                          if later > earlier or 2 * (after - before) > size and free == outer)
 
 
 def main_text(page: str | None) -> str:
