@@ -4,8 +4,9 @@ A page becomes a row of text blocks, each under its path of block elements from
 punctuation and link text are added up per path, because repeated layout (menus, teasers) shares its
 paths just as paragraphs of an article do. Each path gets two ratios, text per block and punctuation
 per character outside links; they are smoothed over the neighbouring blocks, fused by a product, and
-paths above a share of the page's best are content. The article is the smallest element around nine
-tenths of that content; its short lines, such as headings, stay.
+paths above a share of the page's best are content. The text is all that the smallest element around the
+whole content holds, or the article or main element around that; its short lines, such as headings, stay. Where
+no such element marks the article, lines of links beside its main part go.
 Elements that by tag, role or class are menus, headers, footers, sidebars, notices, adverts, forms, scripts,
 styles or comments do not count, unless a name or a form is around an article or most of the page.
 
@@ -16,6 +17,7 @@ markup is read as browsers do (unclosed paragraphs end at the next, a cut-off ta
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -55,7 +57,8 @@ ARTICLE = frozenset("article main".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،।]")
 BY_NAME, BY_TAG = 1, 2
 SHARE_OF_BEST = 0.1
-SHARE_INSIDE = 0.9
+#: Without an article element, lines of links go outside the smallest element with this share of the content.
+SHARE_OF_CORE = 0.9
 
 
 @dataclass
@@ -196,15 +199,20 @@ def main_text(page: str | None) -> str:
     if not score.max() > 0:
         return ""
     content = (score >= SHARE_OF_BEST * score.max())[path]
+    # The text is around a paragraph, never the paragraph itself.
+    around = [b.inside[:-1] if b.path.rpartition("/")[2] in LINES else b.inside for b in found]
+    holding = [a for a, is_content in zip(around, content, strict=True) if is_content]
+    whole = os.path.commonprefix([min(holding), max(holding)])
+    tags = found[int(content.argmax())].path.split("/")[:len(whole)]
+    article = max((k for k, tag in enumerate(tags) if tag in ARTICLE), default=None)
+    if article is not None:
+        return "\n".join(b.text for b in found if b.inside[:article + 1] == whole[:article + 1])
     inside: Counter[int] = Counter()
-    for block, size, is_content in zip(found, length, content, strict=True):
-        if is_content:
-            line = block.path.rpartition("/")[2] in LINES  # the article is around a paragraph, never the paragraph itself
-            inside.update(dict.fromkeys(block.inside[:-1] if line else block.inside, size))
-    enough = SHARE_INSIDE * length[content].sum()
-    article = max((k for k, size in inside.items() if size >= enough), default=None)
-    kept = [b for b in found if article is None or article in b.inside]
-    return "\n".join(b.text for b in kept)
+    for places, size in zip(holding, length[content], strict=True):
+        inside.update(dict.fromkeys(places, size))
+    core = max((k for k, size in inside.items() if size >= SHARE_OF_CORE * length[content].sum()), default=None)
+    menu = (linked > length / 2) & ~content
+    return "\n".join(b.text for b, is_menu in zip(found, menu, strict=True) if b.inside[:len(whole)] == whole and (not is_menu or core is None or core in b.inside))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
