@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from tenderlake.session import cut_lineage, ship_package, work_dir
+from tenderlake.session import cut_lineage, ship_package, spread_for_python, work_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,6 +54,38 @@ def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterable[tuple]]
     return df.mapInArrow(run, kinds)
 
 
+def hold_and_stream(held: DataFrame, passing: DataFrame, keys: list[str], answer: Callable[[pa.Table, pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Answer rows of ``passing`` from the rows of ``held`` that have the same ``keys``.
+
+    A task holds the rows of one key at a time while those of ``passing`` stream by in batches, so callers
+    keep the held rows of a key few and split keys that many rows pass. Keys are whole numbers, never null;
+    the other columns of the two sides differ in name. Keys that nothing is held for give nothing.
+    """
+    ship_package(held.sparkSession)
+    both = held.withColumn("_passing", F.lit(False)).unionByName(passing.withColumn("_passing", F.lit(True)), allowMissingColumns=True)
+    inside, outside = ([c for c in df.columns if c not in keys] for df in (held, passing))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, pieces, table = None, [], None
+        for batch in batches:
+            order = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in (*keys, "_passing")])
+            edges = [0, *(np.flatnonzero((order[:, 1:] != order[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(edges, edges[1:]):
+                if start == end:
+                    continue
+                *at, passes = order[:, start].tolist()
+                if at != key:
+                    key, pieces, table = at, [], None
+                part = batch.slice(start, end - start)
+                if not passes:
+                    pieces.append(part.select(inside))
+                elif pieces:
+                    table = table or pa.Table.from_batches(pieces)
+                    yield from answer(table, part.select(outside))
+
+    return spread_for_python(both, *keys).sortWithinPartitions(*keys, "_passing").mapInArrow(run, schema)
+
+
 class WordHashes(dict):
     """64-bit hash per word, remembered while it fits ``most`` entries."""
 
