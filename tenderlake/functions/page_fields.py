@@ -70,7 +70,6 @@ def parse_contract_page(html: str) -> dict:
     details = doc.by_id("tr", "vendorDetails")
     has_socio = not (details is not None and "display:none" in (details.attrs.get("style") or ""))
     out = dict(values)
-    out["input_found"] = [doc.by_id("input", eid) is not None for eid, _ in INPUT_FIELDS + [TOTAL_FIELD]]
     out["no_value"] = no_value
     out["award_type"] = award_type.text() if award_type is not None else None
     out["description"] = textarea.text().strip() if textarea is not None else None
@@ -106,7 +105,8 @@ def parse_search_page(html: str) -> dict:
             total = _to_int(nxt.text())
     headings = doc.find_all("span", lambda n: n.has_class("results_heading"))
     bold = list(doc.find_all("b", within=headings[1])) if len(headings) > 1 else []
-    return {"boxes": boxes, "links": links, "total": total, "heading_total": _to_int(bold[-1].text()) if bold else None}
+    heading = bold[-1].text() if bold else None
+    return {"boxes": boxes, "links": links, "total": total, "heading_total": _to_int(heading) if bold else None, "heading_text": heading}
 
 
 def _to_int(text: str) -> int | None:

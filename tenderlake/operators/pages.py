@@ -41,6 +41,7 @@ SEARCH_PARSE = T.StructType([
     T.StructField("links", T.ArrayType(T.StringType())),
     T.StructField("total", T.LongType()),
     T.StructField("heading_total", T.LongType()),
+    T.StructField("heading_text", T.StringType()),
 ])
 
 AWARD_SEARCH_PARSE = T.StructType([
@@ -219,10 +220,10 @@ def result_pairs(parsed: DataFrame) -> DataFrame:
                     F.col("box.award_id").alias("award_id"), F.col("box.idv").alias("idv")))
 
 
-def detail_links(parsed: DataFrame, base_url: str = CONTRACT_BASE_URL) -> DataFrame:
-    """One row per View anchor: page_id, position, absolute link of the detail page."""
-    return (parsed.select("page_id", F.posexplode("links").alias("pos", "path"))
-            .select("page_id", (F.col("pos") + 1).cast("int").alias("position"),
+def detail_links(parsed: DataFrame, base_url: str = CONTRACT_BASE_URL, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per View anchor: page_id, the columns to ``keep``, position, absolute link of the detail page."""
+    return (parsed.select("page_id", *keep, F.posexplode("links").alias("pos", "path"))
+            .select("page_id", *keep, (F.col("pos") + 1).cast("int").alias("position"),
                     F.concat(F.lit(base_url), F.col("path")).alias("link")))
 
 
