@@ -34,7 +34,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.common import WordHashes, components, map_batches, mixed, read, stored, windows
+from tenderlake.llm.common import WordHashes, map_batches, mixed, read, stored, windows
+from tenderlake.operators.components import components
 from tenderlake.session import cut_lineage
 
 WORDS, SIMILARITY = 5, 75  # per cent
