@@ -1,32 +1,31 @@
 """Exact best-match and threshold joins under the sequence-matching ratio, without all pairs.
 
 The ratio of a and b is at most 2*O/(|a|+|b|), O = size of the multiset intersection of their
-characters. So 100*ratio >= t needs O >= t*|a|/(200-t) (and the same for b). Each character
-occurrence becomes a token ("e" seen for the 3rd time -> e#3), tokens are ordered globally
-rarest first, and each name keeps only the prefix of its sorted tokens that any qualifying
-partner must share (prefix filtering). Candidate pairs come from an equi-join on prefix tokens,
-so the work is the pairs that share a rare token, not |queries| x |candidates|. Tokens that are
-common among candidate prefixes are salted so that no single join task holds them all.
-
-Best match runs rounds of descending thresholds t = N + 0.5. A query whose best scored pair has
-rounded score >= N + 1 is resolved: every unseen pair has 100*ratio < t, so rounds to <= N and
-can neither win nor tie. Unresolved queries go to the next round; the set is checkpointed to
-cut lineage. After the last round (t = 0.5) every remaining pair scores 0, so the earliest
-candidate wins with score 0. The result equals a brute-force argmax with earliest-order ties.
+characters. So 100*ratio >= t needs O >= t*(|a|+|b|)/200. Each character occurrence becomes a token
+("e" seen for the 3rd time -> e#3), tokens are ordered globally rarest first, and a pair can only
+qualify if enough tokens follow the first one it shares, in both names.
+
+Best match gives every query a threshold of its own. A first guess is the best of the few candidates
+that share one of the query's rarest letter triples; whatever beats or ties with it must reach its score.
+Candidates lie ready under bands of thresholds, each with the tokens that matter there, so a query
+meets few candidates if its guess is good. The result equals a brute-force argmax with earliest-order
+ties. Tokens that are common on either side are salted so that no single join task holds them all.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.similarity import ratio_udf
 from tenderlake.session import cut_lineage, ship_package, spread_for_python
 
-FULL_THRESHOLDS = [99.5, 84.5, 70.5, 0.5]
-ACCEPT_THRESHOLDS = [99.5, 84.5, 70.5]
+# A pair scores at least 1 from here on; scores are rounded.
+LEAST = 0.5
+# Lower ends of the bands of thresholds that candidates are prepared for.
+BANDS = [LEAST, 50.0, 60.0, 70.0, 80.0, 90.0]
+# First guesses: letter triples looked up per query, and candidates scored for it.
+TRIPLES, GUESSES = 4, 3
 # Candidate-prefix rows per token above which the token's rows are spread over several join tasks.
 SALT_ROWS = 2000
 _SEP = "\u0001"
@@ -57,9 +56,9 @@ def sorted_tokens(df: DataFrame, id_col: str, text: str, freqs: DataFrame) -> Da
     return lists.withColumn("toks", F.transform("_ft", lambda x: x["t"])).drop("_ft")
 
 
-def prefix(toks: Column, length: Column, threshold: float) -> Column:
-    """Leading tokens any partner with 100*ratio >= threshold must share."""
-    need = F.ceil(length * F.lit(threshold / (200.0 - threshold)) - F.lit(1e-9))
+def prefix(toks: Column, length: Column, threshold: Column) -> Column:
+    """Leading tokens of which any partner with 100*ratio >= threshold must share one."""
+    need = F.ceil(length * threshold / (200.0 - threshold) - F.lit(1e-9))
     keep = F.greatest(length - F.greatest(need, F.lit(1)) + 1, F.lit(0))
     return F.slice(toks, 1, F.least(keep, F.size(toks)).cast("int"))
 
@@ -106,29 +105,57 @@ def token_rows(df: DataFrame, id_col: str) -> DataFrame:
     return df.select(id_col, F.explode("toks").alias("token"))
 
 
-def candidate_pairs(queries: DataFrame, candidates: DataFrame, threshold: float,
-                    hot: DataFrame | None = None) -> DataFrame:
-    """Distinct (qid, cid, q, k, ord, bound) pairs sharing a prefix token at ``threshold``.
-
-    ``bound`` = 200 * (shared character occurrences) / (|q| + |k|) >= 100 * ratio, computed in the
-    JVM; every pair with bound >= threshold is among the rows returned.
-    """
-    q_pre = queries.select("qid", F.length("q").alias("n_q"), F.explode(prefix(F.col("toks"), F.length("q"), threshold)).alias("token"))
-    c_pre = candidates.select("cid", F.length("k").alias("n_k"), F.explode(prefix(F.col("toks"), F.length("k"), threshold)).alias("token"))
-    # Names of too different a length cannot reach the threshold, whatever characters they share.
-    fits = F.lit(200.0) * F.least("n_q", "n_k") >= threshold * (F.col("n_q") + F.col("n_k"))
-    ids = skew_join(q_pre, c_pre, "qid", "cid", hot).filter(fits).select("qid", "cid").distinct()
+def with_bound(ids: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs ``ids`` (qid, cid) with their names and ``bound`` >= 100*ratio, from the characters they share."""
     pairs = (ids.join(queries.select("qid", "q", F.col("toks").alias("q_toks")), "qid")
              .join(candidates.select("cid", "k", "ord", F.col("toks").alias("k_toks")), "cid"))
-    overlap = F.size(F.array_intersect("q_toks", "k_toks"))
-    bound = F.lit(200.0) * overlap / (F.length("q") + F.length("k"))
+    bound = F.lit(200.0) * F.size(F.array_intersect("q_toks", "k_toks")) / (F.length("q") + F.length("k"))
     return pairs.select("qid", "cid", "q", "k", "ord", bound.alias("bound"))
 
 
+def candidate_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Distinct (qid, cid) that may reach the query's own threshold ``t``; every pair that does is among them."""
+    bands = F.array(*map(F.lit, BANDS))
+    banded = F.concat(F.col("band").cast("string"), F.lit(_SEP), F.col("token")).alias("token")
+    q_pre = (queries.select("qid", "t", F.length("q").alias("n_q"), F.array_max(F.filter(bands, lambda b: b <= F.col("t"))).alias("band"),
+                            F.posexplode(prefix(F.col("toks"), F.length("q"), F.col("t"))).alias("at_q", "token"))
+             .select("qid", "t", "n_q", "at_q", banded))
+    c_pre = (candidates.select("cid", "toks", F.length("k").alias("n_k"), F.explode(bands).alias("band"))
+             .select("cid", "n_k", "band", F.posexplode(prefix(F.col("toks"), F.col("n_k"), F.col("band"))).alias("at_k", "token"))
+             .select("cid", "n_k", "at_k", banded))
+    q_pre = _cut(q_pre)
+    # Only bands that some query is in.
+    c_pre = _cut(c_pre.join(q_pre.select("token").distinct(), "token", "left_semi"))
+    joined = skew_join(q_pre, c_pre, "qid", "cid", hot_token_splits(q_pre, c_pre))
+    # All that a pair shares stands at its first shared token or after it, in both names.
+    left = F.least(F.col("n_q") - F.col("at_q"), F.col("n_k") - F.col("at_k"))
+    return joined.filter(left >= F.col("t") * (F.col("n_q") + F.col("n_k")) / 200 - 1e-9).select("qid", "cid").distinct()
+
+
+def letter_triples(df: DataFrame, id_col: str, text: str) -> DataFrame:
+    """(id, token) for each distinct run of three characters."""
+    runs = F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(F.col(text), i, F.lit(3)))
+    return df.filter(F.length(text) >= 3).select(id_col, F.explode(F.array_distinct(runs)).alias("token"))
+
+
+def first_guesses(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A good score that each query reaches (qid, guess), where one is easily found, and the pairs looked at."""
+    known = _cut(letter_triples(candidates, "cid", "k"))
+    rarest = Window.partitionBy("qid").orderBy("n", "token")
+    sought = (letter_triples(queries, "qid", "q").join(known.groupBy("token").agg(F.count("*").alias("n")), "token")
+              .withColumn("place", F.row_number().over(rarest)).filter(F.col("place") <= TRIPLES).select("qid", "token"))
+    sought = _cut(sought)
+    ids = _cut(skew_join(sought, known, "qid", "cid", hot_token_splits(sought, known)).select("qid", "cid").distinct())
+    likely = Window.partitionBy("qid").orderBy(F.desc("bound"), "cid")
+    best = with_bound(ids, queries, candidates).withColumn("place", F.row_number().over(likely)).filter(F.col("place") <= GUESSES)
+    scored = spread_for_python(best.select("qid", "cid", "q", "k"), "qid", "cid").select("qid", ratio_udf("q", "k").alias("score"))
+    return scored.groupBy("qid").agg(F.max("score").alias("guess")), ids
+
+
 def _best(scored: DataFrame) -> DataFrame:
     return (scored.groupBy("qid")
-            .agg(F.max_by(F.struct("cid", "score", "ord"), F.struct("score", -F.col("ord"))).alias("_b"))
-            .select("qid", F.col("_b.cid").alias("cid"), F.col("_b.score").alias("score"), F.col("_b.ord").alias("ord")))
+            .agg(F.max_by(F.struct("cid", "score"), F.struct("score", -F.col("ord"))).alias("_b"))
+            .select("qid", F.col("_b.cid").alias("cid"), F.col("_b.score").alias("score")))
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -142,67 +169,42 @@ def prepare(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataF
     return sorted_tokens(queries, "qid", "q", freqs), sorted_tokens(candidates, "cid", "k", freqs)
 
 
-def best_match(queries: DataFrame, candidates: DataFrame, thresholds: list[float] | None = None,
-               complete: bool = True, report: list[dict] | None = None) -> DataFrame:
+def best_match(queries: DataFrame, candidates: DataFrame, above: int | None = None, report: list[dict] | None = None) -> DataFrame:
     """Per query: the candidate with the highest ratio(q, k), ties to the smallest ``ord``.
 
     ``queries``: (qid, q) with distinct qid; ``candidates``: (cid, k, ord) with distinct cid.
-    Returns (qid, cid, score). With ``complete`` every query gets a row (score 0 rows included);
-    otherwise only queries resolved by the given thresholds, i.e. with score > last threshold.
-    Each pair is scored at most once: a round scores only pairs whose bound lies below the
-    previous threshold, and carries each pending query's best so far. Given a ``report`` list,
-    each round appends its counts: queries pending, pairs sharing a prefix token, pairs scored,
-    queries resolved, and all pairs of the pending queries (extra Spark jobs).
+    Returns (qid, cid, score): every query, score 0 included, or only those whose best scores more than
+    ``above``, which is less work. Given a ``report`` list, each step appends its counts (extra Spark jobs):
+    queries, pairs formed, pairs scored, and all pairs there are.
     """
     ship_package(queries.sparkSession)
-    thresholds = (FULL_THRESHOLDS if complete else ACCEPT_THRESHOLDS) if thresholds is None else thresholds
-    if complete and thresholds[-1] != 0.5:
-        thresholds = [*thresholds, 0.5]
-    q_tok, c_tok = prepare(queries, candidates)
-    c_tok = _cut(c_tok)
-    pending = _cut(q_tok.filter(F.length("q") > 0))
-    hot = hot_token_splits(token_rows(pending, "qid"), token_rows(c_tok, "cid"))
-    resolved: list[DataFrame] = []
-    carry = None
-    previous = None
-    for t in thresholds:
-        pairs = candidate_pairs(pending, c_tok, t, hot).filter(F.col("bound") >= t)
-        if previous is not None:
-            # A score is rounded, so a pair can only win or tie from half a point below the best so far.
-            reached = carry.select("qid", F.col("score").alias("reached"))
-            pairs = (pairs.filter(F.col("bound") < previous).join(reached, "qid", "left")
-                     .filter(F.col("reached").isNull() | (F.col("bound") >= F.col("reached") - 0.5)).drop("reached"))
-        scored = spread_for_python(pairs.select("qid", "cid", "q", "k", "ord"), "qid", "cid").select(
-            "qid", "cid", ratio_udf("q", "k").alias("score"), "ord")
-        if carry is not None:
-            scored = scored.unionByName(carry)
-        best = _cut(_best(scored))
-        done = best.filter(F.col("score") >= math.floor(t) + 1)
-        resolved.append(done.select("qid", "cid", "score"))
-        carry = best.filter(F.col("score") < math.floor(t) + 1)
-        if report is not None:
-            n_pending = pending.count()
-            report.append({"threshold": float(t), "queries_pending": n_pending,
-                           "pairs_generated": candidate_pairs(pending, c_tok, t, hot).count(),
-                           "pairs_scored": pairs.count(), "queries_resolved": done.count(),
-                           "all_pairs": n_pending * c_tok.count()})
-        pending = _cut(pending.join(done.select("qid"), "qid", "left_anti"))
-        previous = t
-    out = resolved[0]
-    for part in resolved[1:]:
-        out = out.unionByName(part)
-    # Queries left after the last round score 0 against every candidate, so the earliest
-    # candidate (one value) wins; an empty query equals an empty key (score 100) if one exists.
+    least = LEAST if above is None else above + 0.5
+    q_tok, c_tok = map(_cut, prepare(queries, candidates))
+    filled = q_tok.filter(F.length("q") > 0)
+    guesses, looked_at = first_guesses(filled, c_tok)
+    threshold = F.greatest(F.coalesce("guess", F.lit(0)) - 0.5, F.lit(least)).alias("t")
+    aimed = _cut(filled.join(guesses, "qid", "left").select(*filled.columns, threshold))
+    ids = _cut(candidate_pairs(aimed, c_tok))
+    pairs = with_bound(ids, aimed, c_tok).join(aimed.select("qid", "t"), "qid").filter(F.col("bound") >= F.col("t"))
+    scored = spread_for_python(pairs.select("qid", "cid", "q", "k", "ord"), "qid", "cid").select("qid", "cid", ratio_udf("q", "k").alias("score"), "ord")
+    out = _cut(_best(scored).filter(F.col("score") > least))
+    if report is not None:
+        n_queries, n_candidates = filled.count(), c_tok.count()
+        for step, formed, judged in (("first guess", looked_at, looked_at.groupBy("qid").agg(F.least(F.count("*"), F.lit(GUESSES)).alias("n")).agg(F.sum("n")).first()[0] or 0),
+                                     ("best match", ids, pairs.count())):
+            report.append({"step": step, "queries": n_queries, "pairs_formed": formed.count(), "pairs_scored": judged, "all_pairs": n_queries * n_candidates})
+    # Queries without a row so far score 0 against every candidate, so the earliest candidate (one
+    # value) wins; an empty query equals an empty key (score 100) if one exists.
     first = candidates.agg(F.min_by("cid", "ord").alias("c"), F.min_by(
         F.when(F.col("k") == "", F.col("cid")), F.when(F.col("k") == "", F.col("ord"))).alias("e")).first()
     if first is not None and first["c"] is not None:
         empty_cid = first["e"] if first["e"] is not None else first["c"]
         empty_score = 100 if first["e"] is not None else 0
-        if complete or empty_score > thresholds[-1]:
+        if above is None or empty_score > above:
             out = out.unionByName(queries.filter(F.length("q") == 0).select(
                 "qid", F.lit(empty_cid).alias("cid"), F.lit(empty_score).alias("score")))
-        if complete:
-            out = out.unionByName(pending.select("qid", F.lit(first["c"]).alias("cid"), F.lit(0).alias("score")))
+        if above is None:
+            out = out.unionByName(filled.join(out, "qid", "left_anti").select("qid", F.lit(first["c"]).alias("cid"), F.lit(0).alias("score")))
     return out
 
 
@@ -212,9 +214,8 @@ def threshold_pairs(keys: DataFrame, min_score: int) -> DataFrame:
     t = min_score - 0.5
     base = keys.select(F.col("id").alias("qid"), F.col("k").alias("q"))
     cands = keys.select(F.col("id").alias("cid"), F.col("k").alias("k"), F.col("id").alias("ord"))
-    q_tok, c_tok = prepare(base, cands)
-    q_tok, c_tok = _cut(q_tok), _cut(c_tok)
-    hot = hot_token_splits(token_rows(q_tok, "qid"), token_rows(c_tok, "cid"))
-    pairs = candidate_pairs(q_tok, c_tok, t, hot).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
+    q_tok, c_tok = map(_cut, prepare(base, cands))
+    q_tok = q_tok.withColumn("t", F.lit(t))
+    pairs = with_bound(candidate_pairs(q_tok, c_tok), q_tok, c_tok).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
     scored = spread_for_python(pairs, "qid", "cid").withColumn("score", ratio_udf("q", "k"))
     return scored.filter(F.col("score") >= min_score).select(F.col("q").alias("a"), F.col("k").alias("b"), "score")

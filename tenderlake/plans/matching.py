@@ -37,11 +37,11 @@ def company_candidates(dump: DataFrame) -> DataFrame:
                     F.col("f.company").alias("company"), F.col("f.city").alias("city"), F.col("f.state").alias("state")))
 
 
-def best_companies(names: DataFrame, candidates: DataFrame, complete: bool = True) -> DataFrame:
+def best_companies(names: DataFrame, candidates: DataFrame, above: int | None = None) -> DataFrame:
     """Per distinct ``legal_business_name``: best company, its city and state, and the score."""
     keyed = names.select("legal_business_name").distinct().withColumn("q", vendor_key("legal_business_name"))
     best = fuzzy.best_match(keyed.select(F.col("q").alias("qid"), "q").distinct(),
-                            candidates.select("cid", "k", "ord"), complete=complete)
+                            candidates.select("cid", "k", "ord"), above=above)
     chosen = best.join(candidates.select("cid", "company", "city", "state"), "cid")
     return keyed.join(chosen, keyed.q == chosen.qid).select(
         "legal_business_name", "company", "city", "state", F.col("score").cast("int").alias("score"))
@@ -59,9 +59,9 @@ def best_company_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def best_match_min70(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Best matches that can be accepted (score > 70), found by threshold rounds that stop at 70.5."""
+    """Best matches that can be accepted (score > 70); pairs that cannot reach that are never formed."""
     firms, candidates = _inputs(spark, base_dir)
-    return best_companies(firms, candidates, complete=False)
+    return best_companies(firms, candidates, above=LOCATION_SCORE)
 
 
 def accept(matches: DataFrame) -> DataFrame:
@@ -198,22 +198,20 @@ def near_duplicate_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     return fuzzy.threshold_pairs(keyed, 90)
 
 
-PRUNING_REPORT = ("threshold double, queries_pending bigint, pairs_generated bigint, pairs_scored bigint, "
-                  "queries_resolved bigint, all_pairs bigint")
+PRUNING_REPORT = "step string, queries bigint, pairs_formed bigint, pairs_scored bigint, all_pairs bigint"
 
 
 def match_pruning_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much of the vendor x company pair space the exact best match scores, round by round.
+    """How much of the vendor x company pair space the exact best match forms and scores, step by step.
 
-    Per threshold round: vendor keys still pending, pairs the prefix join generates, pairs whose
-    bound admits them and that are scored, keys resolved, and the full pair count of the pending
-    keys. The best match itself is the one best_company_match computes.
+    Per step (first guess, best match): vendor keys, pairs the joins form, pairs scored, and the number of
+    all pairs. The best match itself is the one best_company_match computes.
     """
     firms, candidates = _inputs(spark, base_dir)
     keys = firms.select(vendor_key("legal_business_name").alias("q")).distinct()
-    rounds: list[dict] = []
-    fuzzy.best_match(keys.select(F.col("q").alias("qid"), "q"), candidates.select("cid", "k", "ord"), report=rounds)
-    return spark.createDataFrame(rounds, PRUNING_REPORT)
+    steps: list[dict] = []
+    fuzzy.best_match(keys.select(F.col("q").alias("qid"), "q"), candidates.select("cid", "k", "ord"), report=steps)
+    return spark.createDataFrame(steps, PRUNING_REPORT)
 
 
 # ---------------------------------------------------------------- scorer reports over the override sheet

@@ -39,13 +39,13 @@ def test_best_match_equals_brute_force(spark):
     assert got == brute(qs, cs)
 
 
-def test_thresholded_rounds_keep_only_resolvable(spark):
+def test_matches_above_a_score(spark):
     rng = random.Random(5)
     qs = [(f"q{i}", s) for i, s in enumerate(_random_names(rng, 40, "abcdefghij "))]
     cs = [(i, k, i) for i, k in enumerate(_random_names(rng, 40, "abcdefghij "))]
     qdf = spark.createDataFrame(qs, "qid string, q string")
     cdf = spark.createDataFrame(cs, "cid long, k string, ord long")
-    got = {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf, complete=False).collect()}
+    got = {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf, above=70).collect()}
     expected = {q: v for q, v in brute(qs, cs).items() if v[1] > 70}
     assert got == expected
 
@@ -75,13 +75,12 @@ def test_best_match_report_accounts_for_every_query(spark):
     cs = [(i, k, i) for i, k in enumerate(_random_names(rng, 30))]
     qdf = spark.createDataFrame(qs, "qid string, q string")
     cdf = spark.createDataFrame(cs, "cid long, k string, ord long")
-    rounds = []
-    got = {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf, report=rounds).collect()}
+    steps = []
+    got = {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf, report=steps).collect()}
     assert got == brute(qs, cs)
-    assert sum(r["queries_resolved"] for r in rounds) == len(qs)
-    assert [r["threshold"] for r in rounds] == fuzzy.FULL_THRESHOLDS
-    for r in rounds:
-        assert r["pairs_scored"] <= r["pairs_generated"] <= r["all_pairs"] == r["queries_pending"] * len(cs)
+    assert [r["step"] for r in steps] == ["first guess", "best match"]
+    for r in steps:
+        assert r["pairs_scored"] <= r["pairs_formed"] <= r["all_pairs"] == len(qs) * len(cs)
 
 
 def test_best_match_with_every_join_salted(spark, monkeypatch):
@@ -94,3 +93,21 @@ def test_best_match_with_every_join_salted(spark, monkeypatch):
     cdf = spark.createDataFrame(cs, "cid long, k string, ord long")
     got = {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf).collect()}
     assert got == brute(qs, cs)
+
+
+def test_best_match_of_respelled_names(spark):
+    # Made-up company names with the usual kinds of respelling, and strangers among them.
+    rng = random.Random(21)
+    words = ["acme", "kestrel", "tools", "labs", "research", "dynamics", "quartz", "systems", "marine", "optics", "inc", "llc", "incorporated"]
+    names = sorted({" ".join(rng.sample(words, rng.randint(1, 4))) for _ in range(90)})
+    cs = [(i, k, (i * 37) % 1000) for i, k in enumerate(names)]
+
+    def respelled(name):
+        at = rng.randrange(len(name))
+        return rng.choice([name, name[:at] + name[at + 1:], name[:at] + rng.choice("xyz") + name[at:], name.replace("inc", "incorporated"), name[::-1]])
+
+    qs = [(f"q{i}", q) for i, q in enumerate(sorted({respelled(n) for n in names} | {"zz", "0123456789"}))]
+    qdf = spark.createDataFrame(qs, "qid string, q string")
+    cdf = spark.createDataFrame(cs, "cid long, k string, ord long")
+    got = {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf).collect()}
+    assert got == brute(qs, cs)
