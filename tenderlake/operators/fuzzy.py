@@ -106,11 +106,18 @@ def token_rows(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def with_bound(ids: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The pairs ``ids`` (qid, cid) with their names and ``bound`` >= 100*ratio, from the characters they share."""
-    pairs = (ids.join(queries.select("qid", "q", F.col("toks").alias("q_toks")), "qid")
-             .join(candidates.select("cid", "k", "ord", F.col("toks").alias("k_toks")), "cid"))
+    """The pairs ``ids`` (qid, cid) with their names, the query's threshold, and ``bound`` >= 100*ratio from the
+    characters they share."""
+    marks = F.transform("toks", lambda t: F.xxhash64(t))  # numbers compare faster than text
+    pairs = (ids.join(queries.select("qid", "q", "t", marks.alias("q_toks")), "qid")
+             .join(candidates.select("cid", "k", "ord", marks.alias("k_toks")), "cid"))
     bound = F.lit(200.0) * F.size(F.array_intersect("q_toks", "k_toks")) / (F.length("q") + F.length("k"))
-    return pairs.select("qid", "cid", "q", "k", "ord", bound.alias("bound"))
+    return pairs.select("qid", "cid", "q", "k", "ord", "t", bound.alias("bound"))
+
+
+def distinct_pairs(joined: DataFrame) -> DataFrame:
+    """The distinct (qid, cid), left in enough tasks for the work that follows on each pair."""
+    return spread_for_python(joined.select("qid", "cid"), "qid", "cid").distinct()
 
 
 def candidate_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def candidate_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     joined = skew_join(q_pre, c_pre, "qid", "cid", hot_token_splits(q_pre, c_pre))
     # All that a pair shares stands at its first shared token or after it, in both names.
     left = F.least(F.col("n_q") - F.col("at_q"), F.col("n_k") - F.col("at_k"))
-    return joined.filter(left >= F.col("t") * (F.col("n_q") + F.col("n_k")) / 200 - 1e-9).select("qid", "cid").distinct()
+    return distinct_pairs(joined.filter(left >= F.col("t") * (F.col("n_q") + F.col("n_k")) / 200 - 1e-9))
 
 
 def letter_triples(df: DataFrame, id_col: str, text: str) -> DataFrame:
@@ -145,9 +152,9 @@ def first_guesses(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame,
     sought = (letter_triples(queries, "qid", "q").join(known.groupBy("token").agg(F.count("*").alias("n")), "token")
               .withColumn("place", F.row_number().over(rarest)).filter(F.col("place") <= TRIPLES).select("qid", "token"))
     sought = _cut(sought)
-    ids = _cut(skew_join(sought, known, "qid", "cid", hot_token_splits(sought, known)).select("qid", "cid").distinct())
+    ids = _cut(distinct_pairs(skew_join(sought, known, "qid", "cid", hot_token_splits(sought, known))))
     likely = Window.partitionBy("qid").orderBy(F.desc("bound"), "cid")
-    best = with_bound(ids, queries, candidates).withColumn("place", F.row_number().over(likely)).filter(F.col("place") <= GUESSES)
+    best = with_bound(ids, queries.withColumn("t", F.lit(LEAST)), candidates).withColumn("place", F.row_number().over(likely)).filter(F.col("place") <= GUESSES)
     scored = spread_for_python(best.select("qid", "cid", "q", "k"), "qid", "cid").select("qid", ratio_udf("q", "k").alias("score"))
     return scored.groupBy("qid").agg(F.max("score").alias("guess")), ids
 
@@ -185,7 +192,7 @@ def best_match(queries: DataFrame, candidates: DataFrame, above: int | None = No
     threshold = F.greatest(F.coalesce("guess", F.lit(0)) - 0.5, F.lit(least)).alias("t")
     aimed = _cut(filled.join(guesses, "qid", "left").select(*filled.columns, threshold))
     ids = _cut(candidate_pairs(aimed, c_tok))
-    pairs = with_bound(ids, aimed, c_tok).join(aimed.select("qid", "t"), "qid").filter(F.col("bound") >= F.col("t"))
+    pairs = with_bound(ids, aimed, c_tok).filter("bound >= t")
     scored = spread_for_python(pairs.select("qid", "cid", "q", "k", "ord"), "qid", "cid").select("qid", "cid", ratio_udf("q", "k").alias("score"), "ord")
     out = _cut(_best(scored).filter(F.col("score") > least))
     if report is not None:
@@ -216,6 +223,6 @@ def threshold_pairs(keys: DataFrame, min_score: int) -> DataFrame:
     cands = keys.select(F.col("id").alias("cid"), F.col("k").alias("k"), F.col("id").alias("ord"))
     q_tok, c_tok = map(_cut, prepare(base, cands))
     q_tok = q_tok.withColumn("t", F.lit(t))
-    pairs = with_bound(candidate_pairs(q_tok, c_tok), q_tok, c_tok).filter((F.col("q") < F.col("k")) & (F.col("bound") >= t))
+    pairs = with_bound(candidate_pairs(q_tok, c_tok), q_tok, c_tok).filter("q < k and bound >= t")
     scored = spread_for_python(pairs, "qid", "cid").withColumn("score", ratio_udf("q", "k"))
     return scored.filter(F.col("score") >= min_score).select(F.col("q").alias("a"), F.col("k").alias("b"), "score")
