@@ -20,11 +20,6 @@ def missing_to_null(c: Column | str) -> Column:
     return F.when(c.isin(MISSING_TOKENS), F.lit(None)).otherwise(c)
 
 
-def is_missing(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.isNull() | c.isin(MISSING_TOKENS)
-
-
 def null_missing(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Turn missing tokens into NULL in ``cols`` (default: every text column) in one projection."""
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.names import drop_latin1, match_key, normalize_name
 from tenderlake.operators import topk
+from tenderlake.operators.rollup import contract_rollup
 from tenderlake.plans import matching, pages
+from tenderlake.plans.contracts import clean_mods, write_rollup
 from tenderlake.schemas import AWARD_COLUMNS, AWARD_HEADERS
 from tenderlake.session import cut_lineage, work_dir
 from tenderlake.sources.tables import load, write_table
@@ -103,21 +105,19 @@ def export_awards(table: DataFrame) -> DataFrame:
     return table.select(*[F.col(c).alias(AWARD_HEADERS[c]) for c in AWARD_COLUMNS])
 
 
-def write_award_table(spark: SparkSession, base_dir: str, table_path: str, rejects_path: str) -> DataFrame:
-    """Write the award table with its export headers (csv), and the specials no dump row could fill;
-    returns the table under its own column names."""
-    joined = cut_lineage(firm_awards_join(spark, base_dir))
+def write_award_table(spark: SparkSession, base_dir: str, joined: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write the award table with its export headers (csv), and the specials no dump row could fill, from the
+    ``joined`` firms and awards; returns the table under its own column names, and its number of rows."""
     table, rejects = backfill(joined, load(spark, base_dir, "award_dump"))
-    write_table(export_awards(table), table_path, "csv")
-    write_table(rejects, rejects_path)
-    return table
+    rows = write_table(export_awards(table), f"{path}/awards", "csv", {"rows": F.count(F.lit(1))})["rows"]
+    write_table(rejects, f"{path}/rejects")
+    return table, rows
 
 
 def firm_award_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every award of each matched firm, placeholders kept, specials backfilled from the dump; the
     table and its rejects are written to a fresh run folder."""
-    root = work_dir(spark, "award-table")
-    return write_award_table(spark, base_dir, f"{root}/awards", f"{root}/rejects")
+    return write_award_table(spark, base_dir, cut_lineage(firm_awards_join(spark, base_dir)), work_dir(spark, "award-table"))[0]
 
 
 def award_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,22 +207,21 @@ def void_candidate_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row counts of a full run: pages read, records, rejects, contracts, firms, accepted, awards."""
-    from tenderlake.operators import rollup
-    from tenderlake.plans import contracts
-
-    records = cut_lineage(pages.contract_records(spark, base_dir).select("valid"))
-    match = cut_lineage(matching.decided_matches(spark, base_dir))
-    joined = cut_lineage(awards_for_keywords(last_keywords(match), pages.award_page_extraction(spark, base_dir)))
-    awards, _ = backfill(joined, load(spark, base_dir, "award_dump"))
-    measures = [
-        ("pages_read", records),
-        ("records_extracted", records.filter("valid")),
-        ("pages_rejected", records.filter(~F.col("valid"))),
-        ("contracts", rollup.contract_rollup(contracts.clean_mods(spark, base_dir))),
-        ("firms", match),
-        ("firms_accepted", match.filter(F.col("search_keyword").isNotNull() & (F.col("search_keyword") != ""))),
+    """A full run: the record, rollup, match and award tables are written to a fresh run folder, and their rows
+    counted on the way: pages read, records, rejects, contracts, firms, accepted firms, awards."""
+    root = work_dir(spark, "full-run")
+    _, extracted = pages.write_records(pages.contract_records(spark, base_dir), f"{root}/records")
+    contracts = write_rollup(contract_rollup(clean_mods(spark, base_dir)), f"{root}/contracts")
+    accepted = F.count_if(F.col("search_keyword") != "")
+    matched = write_table(matching.decided_matches(spark, base_dir), f"{root}/matches", counts={"firms": F.count(F.lit(1)), "accepted": accepted})
+    joined = cut_lineage(awards_for_keywords(last_keywords(spark.read.parquet(f"{root}/matches")), pages.award_page_extraction(spark, base_dir)))
+    _, awards = write_award_table(spark, base_dir, joined, f"{root}/award-table")
+    return spark.createDataFrame([
+        ("pages_read", extracted["pages_read"]),
+        ("records_extracted", extracted["records_extracted"]),
+        ("pages_rejected", extracted["pages_read"] - extracted["records_extracted"]),
+        ("contracts", contracts),
+        ("firms", matched["firms"]),
+        ("firms_accepted", matched["accepted"]),
         ("awards_written", awards),
-    ]
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("measure"), "n") for name, df in measures]
-    return reduce(DataFrame.unionByName, parts)
+    ], "measure string, n bigint")

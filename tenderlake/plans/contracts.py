@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tenderlake.functions.missing import null_missing
 from tenderlake.functions.names import drop_latin1, match_key, normalize_name
 from tenderlake.operators import cleaning, rollup
-from tenderlake.schemas import CONTRACT_MODS
-from tenderlake.session import cut_lineage, work_dir
-from tenderlake.sources.tables import load, read_table, write_table
+from tenderlake.session import work_dir
+from tenderlake.sources.tables import load, write_table
 
 ROLLUP_HEAD = ["award_id", "ref_idv_id", "mod_count", "total_obligated_amount", "signed_date", "description"]
 
@@ -84,28 +83,17 @@ def ingest_mods(mods: DataFrame) -> DataFrame:
     return clean.select(*cols, reason.isNull().alias("valid"), reason.alias("reason"), "loaded_at")
 
 
-def write_ingest(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Valid rows (without the check columns) to the clean table, the others with their reason to quarantine."""
-    write_table(checked.filter("valid").drop("valid", "reason"), clean_path)
-    write_table(checked.filter(~F.col("valid")), quarantine_path)
+def write_ingest(checked: DataFrame, path: str) -> DataFrame:
+    """Valid rows to the clean table ``valid=true`` under ``path``, the others with their reason to the
+    quarantine table ``valid=false``, in one write; returns all rows as written."""
+    write_table(checked, path, split="valid")
+    return checked.sparkSession.read.schema(checked.schema).parquet(path).select(*checked.columns)
 
 
 def contract_mods_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed modification export read with its declared schema, validated, and written as a
     clean table and a quarantine table in a fresh run folder; returns every row with its check."""
-    root = work_dir(spark, "mods-ingest")
-    checked = cut_lineage(ingest_mods(load(spark, base_dir, "contract_mods")))
-    write_ingest(checked, f"{root}/clean", f"{root}/quarantine")
-    return checked
-
-
-def ingest_mods_export(spark: SparkSession, path: str, clean_path: str, quarantine_path: str,
-                       fmt: str = "parquet") -> dict[str, int]:
-    """Read an export at ``path``; write valid rows to ``clean_path`` and bad ones to ``quarantine_path``."""
-    checked = cut_lineage(ingest_mods(read_table(spark, path, CONTRACT_MODS, fmt)))
-    write_ingest(checked, clean_path, quarantine_path)
-    counts = {r["valid"]: r["n"] for r in checked.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"valid": counts.get(True, 0), "quarantined": counts.get(False, 0)}
+    return write_ingest(ingest_mods(load(spark, base_dir, "contract_mods")), work_dir(spark, "mods-ingest"))
 
 
 def contract_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,10 +104,10 @@ def contract_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_rollup(rolled: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write the aggregate table: key and rollup columns first, sorted by award_id, ref_idv_id."""
+def write_rollup(rolled: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Write the aggregate table: key and rollup columns first, sorted by award_id, ref_idv_id; return its rows."""
     out = rolled.select(*ROLLUP_HEAD, *[c for c in rolled.columns if c not in ROLLUP_HEAD])
-    write_table(out.orderBy("award_id", "ref_idv_id"), path, fmt)
+    return write_table(out.orderBy("award_id", "ref_idv_id"), path, fmt, {"rows": F.count(F.lit(1))})["rows"]
 
 
 def ordered_distinct_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:

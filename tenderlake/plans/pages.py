@@ -9,7 +9,7 @@ from tenderlake.functions.missing import null_missing
 from tenderlake.operators import pages, rollup
 from tenderlake.schemas import CONTRACT_COLUMNS
 from tenderlake.sources.tables import load, read_table, write_table
-from tenderlake.session import cut_lineage, work_dir
+from tenderlake.session import work_dir
 
 AWARD_SEARCH_PATH = "/search/award/all/?firm="
 CONTRACT_PAGE_SIZE = 30
@@ -48,10 +48,7 @@ def socio_data_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_reject_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable versus rejected fetches with the reason for each reject. Usable records and rejects
     are written as separate outputs in a fresh run folder."""
-    root = work_dir(spark, "page-split")
-    records = cut_lineage(contract_records(spark, base_dir))
-    write_table(records.filter("valid").select("fetch_id", *CONTRACT_COLUMNS), f"{root}/valid")
-    write_table(records.filter(~F.col("valid")).select("fetch_id", "reason"), f"{root}/rejects")
+    records, _ = write_records(contract_records(spark, base_dir), work_dir(spark, "page-split"))
     return records.select("fetch_id", "valid", "reason")
 
 
@@ -64,13 +61,22 @@ def extracted_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_records(spark, base_dir).select("fetch_id", *CONTRACT_COLUMNS)
 
 
+def write_records(records: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write parsed records in one pass: the contract table under ``valid=true``, the rejects with their reason
+    under ``valid=false``. Returns the records as written, and how many pages were read and records extracted."""
+    kept = records.select("fetch_id", "fetched_at", *CONTRACT_COLUMNS, "reason", "valid")
+    counts = write_table(kept, path, counts={"pages_read": F.count(F.lit(1)), "records_extracted": F.count_if("valid")}, split="valid")
+    return records.sparkSession.read.schema(kept.schema).parquet(path), counts
+
+
 def contract_page_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every fetched page parsed once; the contract table (export copy, csv) and the rejects are
-    written to a fresh run folder; returns the valid records with their text as extracted."""
+    """Every fetched page parsed and stored once, split into the contract table and the rejects, with an export
+    copy (csv) beside them in a fresh run folder; returns the valid records with their text as extracted."""
     root = work_dir(spark, "contract-table")
-    records = cut_lineage(contract_records(spark, base_dir))
-    write_contract_table(records, f"{root}/contracts", f"{root}/rejects", fmt="csv")
-    return records.filter("valid").select("fetch_id", *CONTRACT_COLUMNS)
+    records, _ = write_records(contract_records(spark, base_dir), f"{root}/records")
+    valid = records.filter("valid")
+    write_table(export_contracts(valid), f"{root}/export", "csv")
+    return valid.select("fetch_id", *CONTRACT_COLUMNS)
 
 
 def export_contracts(valid: DataFrame) -> DataFrame:
@@ -93,14 +99,6 @@ def contract_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, path, table.schema, "csv")
 
 
-def write_contract_table(records: DataFrame, table_path: str, rejects_path: str, fmt: str = "parquet") -> None:
-    """Write the exported contract table and the rejects with their reasons."""
-    valid = export_contracts(records.filter("valid"))
-    rejected = records.filter(~F.col("valid")).select("fetch_id", "reason")
-    write_table(valid, table_path, fmt)
-    write_table(rejected, rejects_path)
-
-
 def latest_page_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest valid fetch per contract page url, with the number of all fetches of that url."""
     records = contract_records(spark, base_dir)
@@ -127,81 +125,6 @@ def union_firms(spark: SparkSession, base_dir: str) -> DataFrame:
                                    F.max(F.col("src") == "pages").alias("in_pages"))
 
 
-UPSERT_COLUMNS = ["url", "award_id", "mod_number", "total_obligated_amount", "legal_business_name"]
-
-
-def url_table(mods: DataFrame) -> DataFrame:
-    """The contract table keyed by url: per url the landed row with the largest row_ord, source 'mods'."""
-    last = mods.groupBy("url").agg(F.max_by(F.struct(*UPSERT_COLUMNS[1:]), F.col("row_ord")).alias("_w"))
-    return last.select("url", *[F.col("_w")[c].alias(c) for c in UPSERT_COLUMNS[1:]], F.lit("mods").alias("source"),
-                       F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(None).cast("long").alias("fetch_id"))
-
-
-def merge_by_url(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """One row per url: the newest page record, merged before or fresh (latest fetched_at, then largest
-    fetch_id), else the landed row. The order of merges does not matter, and merging the same records
-    again changes nothing."""
-    fetch = [F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), F.col("fetch_id").cast("long").alias("fetch_id")]
-    both = current.select(*UPSERT_COLUMNS, "source", *fetch).unionByName(fresh.select(*UPSERT_COLUMNS, F.lit("page").alias("source"), *fetch))
-    rest = [*UPSERT_COLUMNS[1:], "source", "fetched_at", "fetch_id"]
-    win = both.groupBy("url").agg(F.max_by(F.struct(*rest), F.struct(F.col("source") == "page", "fetched_at", "fetch_id")).alias("_w"))
-    return win.select("url", *[F.col("_w")[c].alias(c) for c in rest])
-
-
-def upsert_contract_table(spark: SparkSession, table_dir: str, fresh: DataFrame) -> DataFrame:
-    """Merge ``fresh`` page records into the url-keyed contract table at ``table_dir``, in place.
-
-    The table is a folder of versions (``version=0``, ``version=1``, ...) and readers take the
-    newest. A merge reads the newest version, writes the merged rows as the next version and
-    returns them; older versions stay for readers still on them. Rerunning with the same fresh
-    records writes a version equal to the one before.
-    """
-    versions = table_versions(spark, table_dir)
-    if not versions:
-        raise ValueError(f"no contract table at {table_dir}")
-    current = spark.read.parquet(f"{table_dir}/version={versions[-1]}")
-    target = f"{table_dir}/version={versions[-1] + 1}"
-    write_table(merge_by_url(current, fresh), target)
-    return spark.read.parquet(target)
-
-
-def create_contract_table(mods: DataFrame, table_dir: str) -> None:
-    """Version 0 of the url-keyed contract table from the landed modification rows."""
-    write_table(url_table(mods), f"{table_dir}/version=0")
-
-
-def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """The committed version numbers under ``table_dir``, ascending.
-
-    A version counts once its write committed (Spark's ``_SUCCESS`` marker), so a merge that died
-    while writing never becomes the version readers take.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    versions = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        number = name.split("=", 1)[1] if name.startswith("version=") else ""
-        if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append(int(number))
-    return sorted(versions)
-
-
-def contract_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The contract table after merging freshly extracted pages into the landed export by url.
-
-    The table is created from contract_mods in a fresh run folder, then updated in place with the
-    valid page records.
-    """
-    table_dir = work_dir(spark, "contract-upsert")
-    create_contract_table(load(spark, base_dir, "contract_mods"), table_dir)
-    fresh = contract_records(spark, base_dir).filter("valid")
-    return upsert_contract_table(spark, table_dir, fresh).select(*UPSERT_COLUMNS, "source")
-
-
 # ---------------------------------------------------------------- search pages and work lists
 
 def parsed_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -326,12 +249,12 @@ def contract_page_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def award_page_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Award pages extracted by the streaming job against the static search links."""
+    """Award pages extracted by the streaming job, each joined with the search links that name its company."""
     from tenderlake.streaming import pages as streams
 
     root = work_dir(spark, "award-stream")
-    query = streams.start_award_page_stream(spark, _stream_source(base_dir, "award_pages"),
-                                            award_search_links(spark, base_dir), f"{root}/table", f"{root}/checkpoint")
+    query = streams.start_award_page_stream(spark, _stream_source(base_dir, "award_pages"), _stream_source(base_dir, "award_search_pages"),
+                                            f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table").select(
         "keyword", "page_id", "url", "agency", "award_year", "amount")

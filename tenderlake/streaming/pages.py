@@ -6,8 +6,11 @@ overwrite, so a batch replayed after a failure or restart replaces its own outpu
 adding to it. The source offsets live in the checkpoint, so a restart resumes after the last
 committed batch: no fetch is lost or written twice.
 
-Award pages: the detail-page stream is joined with the static kept search links (a stream-static
-join) and appended through the file sink, whose commit log gives the same exactly-once result.
+Award pages: detail pages and search pages are both streams, joined on the address. Each page is parsed
+once; the join's state keeps links for pages still to come and extracted pages whose link has not landed
+yet, so either may arrive first. Rows are appended through the file sink, whose commit log gives the same
+exactly-once result. The state grows with links and extracted awards; on large tables keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tenderlake.operators import pages
-from tenderlake.schemas import AWARD_PAGES, CONTRACT_COLUMNS, CONTRACT_PAGES
+from tenderlake.schemas import AWARD_PAGES, AWARD_SEARCH_PAGES, CONTRACT_COLUMNS, CONTRACT_PAGES
 from tenderlake.session import ship_package
 
 BATCH_COL = "batch_id"
@@ -53,16 +57,19 @@ def read_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).drop(BATCH_COL)
 
 
-def start_award_page_stream(spark: SparkSession, source: str, links: DataFrame, table_dir: str,
+def start_award_page_stream(spark: SparkSession, source: str, searches: str, table_dir: str,
                             checkpoint_dir: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    """Start extracting award pages landing under ``source`` for the kept search ``links``."""
+    """Start extracting award pages landing under ``source`` for the kept links of search pages landing under ``searches``."""
     ship_package(spark)
-    reader = spark.readStream.schema(AWARD_PAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = pages.parse_award_pages(reader.parquet(source)).filter("has_wrapper")
+
+    def landing(schema: StructType, path: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(path)
+
+    links = pages.award_search_links(pages.parse_award_search_pages(landing(AWARD_SEARCH_PAGES, searches)))
     linked = links.select("keyword", F.concat(F.lit(pages.AWARD_BASE_URL), F.col("href")).alias("url"))
+    parsed = pages.parse_award_pages(landing(AWARD_PAGES, source)).filter("has_wrapper")
     out = linked.join(parsed, "url").select(
         "keyword", "page_id", "url", "agency", "award_year", "amount", "phase", "program", "contract_id", "duns")
     writer = (out.writeStream.format("parquet").option("path", table_dir)

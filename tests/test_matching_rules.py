@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tenderlake.functions.similarity import preprocess, token_sort_ratio
-from tenderlake.plans import awards, matching, pages
+from tenderlake.plans import awards, matching, upsert
 from tenderlake.sources.tables import table_path
 
 
@@ -42,6 +42,7 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, tmp_path):
     newer, older = (spark.createDataFrame([("u", f"A{day}", "0", "$1.00", "v", datetime(2025, 1, day), day)], schema) for day in (9, 2))
     mods = spark.createDataFrame([(1, "u", "A0", "0", "$1.00", "v")], "row_ord long, url string, award_id string, mod_number string, total_obligated_amount string, legal_business_name string")
     table = str(tmp_path / "table")
-    pages.create_contract_table(mods, table)
-    assert pages.upsert_contract_table(spark, table, newer).first()["award_id"] == "A9"
-    assert pages.upsert_contract_table(spark, table, older).first()["award_id"] == "A9"
+    upsert.create_contract_table(mods, table, parts=2)
+    for fresh in (newer, older):
+        upsert.merge_pages(spark, table, fresh)
+        assert upsert.read_contract_table(spark, table).first()["award_id"] == "A9"

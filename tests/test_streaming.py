@@ -44,20 +44,30 @@ def test_contract_stream_restart_equals_batch(spark, sf0001):
     assert sorted(got_rejects.collect()) == sorted(batch_rejects.collect())
 
 
-def test_award_stream_equals_batch(spark, sf0001):
+def test_award_stream_equals_batch_whichever_lands_first(spark, sf0001):
     work = tempfile.mkdtemp(prefix="tenderlake-award-stream-")
-    landing = os.path.join(work, "landing")
-    award_pages = load(spark, sf0001, "award_pages")
-    award_pages.filter(F.col("page_id") % 2 == 0).write.parquet(os.path.join(landing, "a"))
-    links = page_jobs.award_search_links(spark, sf0001)
-    glob = os.path.join(landing, "*", "*.parquet")
-    table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
-    streams.start_award_page_stream(spark, glob, links, table, ckpt).awaitTermination()
-    award_pages.filter(F.col("page_id") % 2 == 1).write.parquet(os.path.join(landing, "b"))
-    streams.start_award_page_stream(spark, glob, links, table, ckpt).awaitTermination()
-    got = spark.read.parquet(table)
+    landing, searches, table, ckpt = (os.path.join(work, n) for n in ("landing", "searches", "table", "ckpt"))
+    award_pages, search_pages = (load(spark, sf0001, t) for t in ("award_pages", "award_search_pages"))
+
+    def land(df, folder, name, rest):
+        df.filter(F.col("page_id") % 2 == rest).write.parquet(os.path.join(folder, name))
+
+    def run():
+        streams.start_award_page_stream(spark, os.path.join(landing, "*", "*.parquet"), os.path.join(searches, "*", "*.parquet"), table, ckpt).awaitTermination()
+        return spark.read.parquet(table)
+
+    # Half of each side lands; then only pages whose links may not be known yet; then the other links.
+    land(award_pages, landing, "a", 0)
+    land(search_pages, searches, "a", 0)
+    first = run().count()
+    land(award_pages, landing, "b", 1)
+    second = run().count()
+    land(search_pages, searches, "b", 1)
+    got = run()
     batch = page_jobs.award_page_extraction(spark, sf0001)
+    assert 0 < first < second < got.count()
     assert sorted(got.collect()) == sorted(batch.select(*got.columns).collect())
+    assert run().count() == got.count()
 
 
 def test_contract_schema_is_declared():
