@@ -148,10 +148,13 @@ def sharing_rare(docs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame
     placed = ordered.select("doc_id", "component", "n", F.size("common").alias("shared"), F.posexplode("common")).select(
         "doc_id", "component", "n", "col.shingle", (F.col("shared") - F.col("pos")).alias("rest")).filter(100 * F.col("rest") >= similarity * F.col("n"))
     placed = cut_lineage(placed)
-    x, y = placed.alias("x"), placed.alias("y")
+    # The largest component with a shingle meets the others there, never itself.
+    home = placed.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("home"))
+    placed = cut_lineage(placed.join(home, "shingle").withColumn("at_home", F.col("component") == F.col("home")))
+    x, y = placed.alias("x"), placed.filter("not at_home").alias("y")
     fits = (100 + similarity) * F.least("x.rest", "y.rest") >= similarity * (F.col("x.n") + F.col("y.n"))
-    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component")) & fits).select(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.at_home") | (F.col("x.doc_id") < F.col("y.doc_id"))) & (F.col("x.component") != F.col("y.component")) & fits).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
 
 
 def link_documents(docs: DataFrame, similarity: int = SIMILARITY, size: int = WORDS) -> DataFrame:
