@@ -49,12 +49,17 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies complementary disqus footer gdpr header login menu modal nav navbar navigation newsletter notice notices "
     "notification pager pagination popup promo promoted promotion recommended related replies reviews search share sharing sidebar "
     "signup social sponsor sponsored subscribe subscription teaser teasers toolbar widget".split())
-#: Words that may stand beside those in a name; any other word, as in "has-sidebar", makes it say something else.
+#: Words that may stand at the end of such a name.
 NEUTRAL_NAMES = frozenset("area bar block body box container content inner item list section wrapper".split())
+#: A name that begins so, as in "has-sidebar", says something about the element around.
+ABOUT_OTHERS = frozenset("has hide no not show with without".split())
+#: The header of these holds the headline.
+HEADED = frozenset("article content entry page post story".split())
 LINES = frozenset("p li td th dt dd h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption".split())
 ARTICLE = frozenset("article main".split())
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،।]")
+HEADING = re.compile(r"/h[1-6]$")
 BY_NAME, BY_TAG = 1, 2
 SHARE_OF_BEST = 0.1
 #: Without an article element, lines of links go outside the smallest element with this share of the content.
@@ -70,11 +75,13 @@ class Block:
 
 
 def is_named_furniture(attributes: str) -> bool:
-    """Whether a whole class, id or role names page furniture, or the element is hidden."""
+    """Whether a class, id or role begins or ends with a word for page furniture, or the element is hidden."""
     for value in (a or b or c for a, b, c in NAMES.findall(attributes)):
         for name in value.split():
-            words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
-            if words & FURNITURE_NAMES and words <= FURNITURE_NAMES | NEUTRAL_NAMES:
+            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+            while len(words) > 1 and words[-1] in NEUTRAL_NAMES:
+                words.pop()
+            if words and not (words[0] in ABOUT_OTHERS or words[-1] == "header" and HEADED & set(words)) and FURNITURE_NAMES & {words[0], words[-1]}:
                 return True
     return bool(HIDDEN.search(attributes))
 
@@ -206,7 +213,10 @@ def main_text(page: str | None) -> str:
     tags = found[int(content.argmax())].path.split("/")[:len(whole)]
     article = max((k for k, tag in enumerate(tags) if tag in ARTICLE), default=None)
     if article is not None:
-        return "\n".join(b.text for b in found if b.inside[:article + 1] == whole[:article + 1])
+        # Paths that hold mostly links are menus here too, but a headline may be a link.
+        listed = (2 * plain < chars)[path]
+        return "\n".join(b.text for b, is_listed in zip(found, listed, strict=True)
+                         if b.inside[:article + 1] == whole[:article + 1] and not (is_listed and not HEADING.search(b.path)))
     inside: Counter[int] = Counter()
     for places, size in zip(holding, length[content], strict=True):
         inside.update(dict.fromkeys(places, size))
