@@ -64,6 +64,12 @@ def near(part: Span, others: list[Span], scope: int) -> bool:
     return False
 
 
+def touches(start: int, end: int, spans: list[Span]) -> bool:
+    """Whether one of ``spans``, sorted and apart from each other, shares a place with the interval."""
+    k = bisect_left(spans, (end,)) - 1
+    return k >= 0 and spans[k][1] > start
+
+
 def linked_spans(text: str, base: list[Span], scope: int = SCOPE_CHARS) -> list[Span]:
     """The weak parts that complete a credential with parts of another kind nearby."""
     assigned = ":" in text or "=" in text
@@ -71,7 +77,7 @@ def linked_spans(text: str, base: list[Span], scope: int = SCOPE_CHARS) -> list[
     access = [s for s in base if s[2] == 1]
     if not (logins or access):
         return []
-    keys = [(m.start(), m.end(), 4) for m in KEY.finditer(text) if mixed_token(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in access)]
+    keys = [(m.start(), m.end(), 4) for m in KEY.finditer(text) if mixed_token(m[0]) and not touches(m.start(), m.end(), access)]
     identifiers = sorted(logins + access)
     secrets = sorted([s for s in base if s[2] != 1] + keys)
     out = [s for s in logins if near(s, secrets, scope)] + [s for s in keys if near(s, identifiers, scope)]
