@@ -1,6 +1,7 @@
 """Chat formatting: records of many layouts into canonical turns, then one training text with a loss mask.
 
-A record is JSON. Its fingerprint is a hash of its nested field paths, whatever the values; each known
+A record is JSON text or a variant; Spark reads no JSON with a string over 20 million characters, so records
+with longer texts come as variants. Its fingerprint is a hash of its nested field paths, whatever the values; each known
 layout lists sample records, whose fingerprints select the mapping that turns such records into
 (role, text) turns. Records of an unknown layout come back with their fingerprint and no turns, so that
 a mapping can be added; nothing is guessed.
@@ -18,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 TURNS = "array<struct<role:string,text:string>>"
@@ -73,8 +75,11 @@ def unescaped(text: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """``records`` (record: JSON text, and any others) with their ``fingerprint`` and ``turns``."""
-    parsed = F.try_parse_json(F.col("record"))
+    """``records`` (record: JSON text or variant, and any others) with their ``fingerprint`` and ``turns``.
+
+    Both stay null for text that is no JSON. Columns of those names are replaced.
+    """
+    parsed = F.col("record") if isinstance(records.schema["record"].dataType, VariantType) else F.try_parse_json(F.col("record"))
     turns = F.lit(None).cast(TURNS)
     for layout in layouts:
         known = [fingerprint(F.parse_json(F.lit(sample))) for sample in layout.samples]
@@ -108,7 +113,8 @@ def read_turns(formatted: Column) -> Column:
 
 
 def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """``records`` with ``formatted`` and its ``segments``; their texts joined are ``formatted``."""
+    """``records`` with ``formatted`` and its ``segments``; their texts joined are ``formatted``. Columns of those
+    names and ``fingerprint`` are replaced, and one named ``turns`` is dropped."""
     made = canonical_turns(records, layouts).withColumn("segments", format_turns(F.col("turns")))
     return made.withColumn("formatted", formatted_text(F.col("segments"))).drop("turns")
 
