@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -39,13 +40,32 @@ def shuffled_once(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
+_kept: dict[str, object] = {}
+
+
+def free_kept(job: str) -> None:
+    """Let go of what this worker keeps for another job; workers outlive the stages that they serve."""
+    if _kept.get("job") != job:
+        _kept.clear()
+        _kept["job"] = job
+
+
+def kept(make: Callable[[], object]) -> object:
+    """``make()``, made once in each worker and kept while the worker serves the same job."""
+    if "value" not in _kept:
+        _kept["value"] = make()
+    return _kept["value"]
+
+
 def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str) -> DataFrame:
-    """Apply ``rows`` to every Arrow batch of ``df``; it yields one tuple per output row."""
+    """Apply ``rows`` to every Arrow batch of ``df``; it yields one tuple per output row and may use ``kept``."""
     ship_package(df.sparkSession)
+    job = uuid.uuid4().hex
     kinds: StructType = _parse_datatype_string(schema)
     arrow = to_arrow_schema(kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept(job)
         for batch in batches:
             columns = list(zip(*rows(batch), strict=True))
             if columns:
@@ -89,7 +109,7 @@ def hold_and_stream(held: DataFrame, passing: DataFrame, keys: list[str], answer
 class WordHashes(dict):
     """64-bit hash per word, remembered while it fits ``most`` entries."""
 
-    def __init__(self, most: int = 500_000) -> None:
+    def __init__(self, most: int = 200_000) -> None:
         super().__init__()
         self.most = most
 

@@ -14,7 +14,6 @@ without words match nothing, items without id mark words but are not named; no i
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.common import map_batches, merged, read
+from tenderlake.llm.common import kept, map_batches, merged, read
 
 WINDOW_WORDS = 10
 #: Characters of patterns in one automaton; a character takes some 50 bytes there.
@@ -30,8 +29,6 @@ BLOCK_CHARS = 2_000_000
 #: Letters A-Z fold to lower case, other ASCII but digits and letters to a blank; the rest stays.
 FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
-_automata: dict[str, object] = {}
-
 
 def item_windows(text: bytes, size: int = WINDOW_WORDS) -> set[str]:
     words = text.translate(FOLDED).decode("latin-1").split(" ")
@@ -54,18 +51,14 @@ def pattern_blocks(benchmark: DataFrame, size: int, block_chars: int) -> Iterato
     yield block
 
 
-def automaton(block: dict[str, list[str]], key: str):
-    """The automaton of ``block``, kept while a worker scans with it."""
+def automaton(block: dict[str, list[str]]):
     import ahocorasick
 
-    if key not in _automata:
-        _automata.clear()
-        made = ahocorasick.Automaton()
-        for pattern, items in block.items():
-            made.add_word(pattern, (len(pattern), items))
-        made.make_automaton()
-        _automata[key] = made
-    return _automata[key]
+    made = ahocorasick.Automaton()
+    for pattern, items in block.items():
+        made.add_word(pattern, (len(pattern), items))
+    made.make_automaton()
+    return made
 
 
 def scan(text: bytes, found) -> tuple[int, list[tuple[int, int]], set[str]]:
@@ -101,10 +94,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     state = "doc_id long, text binary, n_words long, hits array<struct<a:long,b:long>>, items array<string>, spans array<struct<start:long,end:long>>"
     out = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.lit(None).cast("array<struct<a:long,b:long>>").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
     for block in pattern_blocks(benchmark, size, block_chars):
-        sent, key = sc.broadcast(block), uuid.uuid4().hex
+        sent = sc.broadcast(block)
 
-        def rows(batch: pa.RecordBatch, sent=sent, key=key) -> Iterator[tuple]:
-            found = automaton(sent.value, key)
+        def rows(batch: pa.RecordBatch, sent=sent) -> Iterator[tuple]:
+            found = kept(lambda: automaton(sent.value))
             for doc_id, text, before, named in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "hits", "items")), strict=True):
                 n, hits, items = scan(text or b"", found)
                 hits = merged([*hits, *((h["a"], h["b"]) for h in before or ())])

@@ -12,7 +12,6 @@ Null texts and texts without a letter are ``und`` with score 0; without any labe
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.common import map_batches, read
-from tenderlake.llm.ngrams import Scorer, grams, language_models, scorer
+from tenderlake.llm.common import kept, map_batches, read
+from tenderlake.llm.ngrams import Scorer, grams, language_models
 
 RUN = 32
 #: Nats that a further language must gain, times the log of the number of runs.
@@ -72,14 +71,14 @@ def mixture(runs: np.ndarray) -> dict[int, float]:
 
 def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): language, score and all shares, learned from ``labelled`` (text, lang)."""
-    models, key = docs.sparkSession.sparkContext.broadcast(language_models(labelled)), uuid.uuid4().hex
+    models = docs.sparkSession.sparkContext.broadcast(language_models(labelled))
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
             if not (text and models.value and has_letter(text)):
                 yield doc_id, "und", 0.0, {}
                 continue
-            score = scorer(models.value, key)
+            score = kept(lambda: Scorer(models.value))
             found = mixture(run_scores(text, score))
             top = max(found, key=found.get)
             yield doc_id, score.langs[top], min(found[top], 1.0), {score.langs[k]: v for k, v in found.items()}

@@ -152,14 +152,3 @@ class Scorer:
         if unseen.any():
             out[unseen] = self.backed_off(keys[unseen])
         return out
-
-
-_scorers: dict[str, Scorer] = {}
-
-
-def scorer(models: dict[str, dict[str, bytes]], key: str) -> Scorer:
-    """The scorer of broadcast ``models``, made once in each worker."""
-    if key not in _scorers:
-        _scorers.clear()
-        _scorers[key] = Scorer(models)
-    return _scorers[key]

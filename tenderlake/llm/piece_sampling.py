@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.common import mixed, read
+from tenderlake.llm.common import free_kept, kept, mixed, read
 from tenderlake.session import ship_package
 
 WORD = re.compile(r" +[^ ]*|[^ ]+")
@@ -222,9 +223,6 @@ def encode(texts: list[str | None], keys: list[str], pieces: Pieces, seed: int)
     return [None if t is None else np.concatenate(p) if p else np.empty(0, np.int32) for t, p in zip(texts, parts, strict=True)]
 
 
-_pieces: dict[tuple, Pieces] = {}
-
-
 def sample_pieces(docs: DataFrame, model_file: str | None = None, seed: int = 0, sharpness: float = SHARPNESS) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): sampled piece ids, and whether they decode to the text.
 
@@ -233,13 +231,11 @@ def sample_pieces(docs: DataFrame, model_file: str | None = None, seed: int = 0,
     ship_package(docs.sparkSession)
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
+    job = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = xxhash.xxh3_64_intdigest(model.value), sharpness
-        if key not in _pieces:
-            _pieces.clear()
-            _pieces[key] = Pieces(model.value, sharpness)
-        pieces = _pieces[key]
+        free_kept(job)
+        pieces = kept(lambda: Pieces(model.value, sharpness))
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
