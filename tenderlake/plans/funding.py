@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions import values
+from tenderlake.functions.missing import null_missing
 from tenderlake.operators import rollup
 from tenderlake.plans import awards
 from tenderlake.plans.contracts import clean_mods
+from tenderlake.plans.matching import vendor_key
+from tenderlake.sources.tables import load
 
 
 def funding_history(rolled: DataFrame, award_table: DataFrame) -> DataFrame:
@@ -30,3 +33,28 @@ def funding_history(rolled: DataFrame, award_table: DataFrame) -> DataFrame:
 def firm_funding_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """How earlier research awards led to later contracts, per contract vendor."""
     return funding_history(rollup.contract_rollup(clean_mods(spark, base_dir)), awards.backfilled_table(spark, base_dir))
+
+
+def transitions(dump: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per agency and year of first funding: companies, those with a second phase, those with a contract, and the years between.
+
+    ``dump``: the award dump, whose spellings of a company meet in its match key; ``contracts``: (keyword,
+    signed_date) of each contract. Only what happened in the year of first funding or later counts. Years that
+    are missing or cannot be read are left out.
+    """
+    companies = null_missing(dump.select("company", "agency", "phase", "award_year"), ["company"]).withColumn("key", vendor_key("company")).filter("key != ''")
+    cohorts = companies.groupBy("agency", "key").agg(
+        F.min(F.when(F.col("phase") == "Phase I", F.col("award_year"))).alias("cohort_year"),
+        F.max(F.when(F.col("phase") == "Phase II", F.col("award_year"))).alias("last_phase2")).filter("cohort_year is not null")
+    signed = contracts.select(vendor_key("keyword").alias("key"), F.year(values.date("signed_date")).alias("signed")).filter("key != '' and signed is not null").distinct()
+    # A company has a row per year here, however many contracts it has.
+    first = cohorts.join(signed, "key").filter("signed >= cohort_year").groupBy("agency", "key").agg(F.min("signed").alias("signed"))
+    return cohorts.join(first, ["agency", "key"], "left").groupBy("agency", "cohort_year").agg(
+        F.count("*").alias("n_companies"), F.count_if(F.col("last_phase2") >= F.col("cohort_year")).alias("n_phase2"),
+        F.count("signed").alias("n_contract"), F.median(F.col("signed") - F.col("cohort_year")).alias("median_years"))
+
+
+def transition_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many companies that an agency first funded in a year went on to a second phase and to a contract."""
+    rolled = rollup.contract_rollup(clean_mods(spark, base_dir)).select(F.col("legal_business_name").alias("firm"), "signed_date")
+    return transitions(load(spark, base_dir, "award_dump"), rolled.join(awards.firm_keywords(spark, base_dir), "firm"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import pandas as pd
 
@@ -12,6 +13,8 @@ def _norm(v):
         return None
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, Decimal):  # DuckDB hands decimals over as floats
+        v = float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, list):

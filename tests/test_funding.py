@@ -27,3 +27,15 @@ def test_history_of_each_vendor(spark):
                                   "firm string, company string, year string, amount string, phase string, url string")
     got = {r[0]: tuple(r[1:]) for r in funding.funding_history(rolled, table).collect()}
     assert got == {"A": (3, pytest.approx(799.5), date(2018, 3, 1), 3, 2, pytest.approx(200.0), 2012, 6), "B": (1, 1000.0, None, 0, 0, 0.0, None, None)}
+
+
+def test_companies_that_went_on(spark):
+    dump = spark.createDataFrame(
+        [("Alpha, Inc.", "NASA", "Phase I", 2010), ("ALPHA INC", "NASA", "Phase I", 2012), ("Alpha Inc", "NASA", "Phase II", 2010), ("Alpha Inc", "Navy", "Phase II", 2011),
+         ("Beta", "NASA", "Phase I", 2010), ("Beta", "NASA", "Phase II", 2009), ("Beta", "NASA", "Phase I", 2010), ("Gamma", "NASA", "Phase I", 2010), ("Delta", "NASA", "Phase I", None),
+         ("Gamma", "Navy", "Phase I", 2020), ("N/A", "NASA", "Phase I", 2010), (None, "NASA", "Phase I", 2010), ("...", "NASA", "Phase I", 2010)],
+        "company string, agency string, phase string, award_year int")
+    contracts = spark.createDataFrame([("alpha inc", "01/01/2013"), ("Alpha Inc", "01/01/2009"), ("Alpha Inc", "01/01/2015"), ("Gamma", "05/05/2010"), ("Beta", "soon"), ("", "01/01/2013"), (None, "01/01/2013")],
+                                      "keyword string, signed_date string")
+    got = {tuple(r[:2]): tuple(r[2:]) for r in funding.transitions(dump, contracts).collect()}
+    assert got == {("NASA", 2010): (3, 1, 2, 1.5), ("Navy", 2020): (1, 0, 0, None)}
