@@ -115,7 +115,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("slot", F.lit(64)).cast("int"))
     marked = np.zeros(MARKS // 64, np.int64)
-    for word, mask in ids.select(slot.alias("slot")).groupBy((F.col("slot") / 64).cast("int").alias("word")).agg(F.bit_or(bit)).toLocalIterator():
+    for word, mask in ids.select(slot.alias("slot")).groupBy((F.col("slot") / 64).cast("int").alias("word")).agg(F.bit_or(bit)).coalesce(8).toLocalIterator():
         marked[word] = mask
     marks = docs.sparkSession.sparkContext.broadcast(marked)
 
