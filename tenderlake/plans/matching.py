@@ -47,20 +47,20 @@ def best_companies(names: DataFrame, candidates: DataFrame, above: int | None =
         "legal_business_name", "company", "city", "state", F.col("score").cast("int").alias("score"))
 
 
-def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def match_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     firms = cleaning.distinct_firms(clean_mods(spark, base_dir).select("legal_business_name", "city", "state", "row_ord"))
     return firms, company_candidates(load(spark, base_dir, "award_dump"))
 
 
 def best_company_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every vendor name with its most similar dump company (no cut-off; earliest row wins ties)."""
-    firms, candidates = _inputs(spark, base_dir)
+    firms, candidates = match_inputs(spark, base_dir)
     return best_companies(firms, candidates)
 
 
 def best_match_min70(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best matches that can be accepted (score > 70); pairs that cannot reach that are never formed."""
-    firms, candidates = _inputs(spark, base_dir)
+    firms, candidates = match_inputs(spark, base_dir)
     return best_companies(firms, candidates, above=LOCATION_SCORE)
 
 
@@ -102,7 +102,7 @@ MATCH_COLUMNS = ["legal_business_name", "city", "state", "best_company", "best_c
 
 def decided_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vendor triples with ``first_row_ord`` and the search keyword that acceptance and overrides leave."""
-    firms, candidates = _inputs(spark, base_dir)
+    firms, candidates = match_inputs(spark, base_dir)
     return apply_overrides(accept(match_rows(firms, candidates)), load(spark, base_dir, "name_overrides"))
 
 
@@ -113,7 +113,7 @@ def match_table(firms: DataFrame, candidates: DataFrame, overrides: DataFrame) -
 
 def built_match_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The match table as a plan, not written."""
-    firms, candidates = _inputs(spark, base_dir)
+    firms, candidates = match_inputs(spark, base_dir)
     return match_table(firms, candidates, load(spark, base_dir, "name_overrides"))
 
 
@@ -131,14 +131,14 @@ def write_match_table(table: DataFrame, path: str) -> None:
 
 def match_accept(spark: SparkSession, base_dir: str) -> DataFrame:
     """Acceptance decision of every vendor's best match, with the branch that decided it."""
-    firms, candidates = _inputs(spark, base_dir)
+    firms, candidates = match_inputs(spark, base_dir)
     return accept(match_rows(firms, candidates)).select(
         "legal_business_name", "city", "state", "accepted", "search_keyword", "branch")
 
 
 def manual_override(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted keywords of all vendors after the manual override sheet."""
-    firms, candidates = _inputs(spark, base_dir)
+    firms, candidates = match_inputs(spark, base_dir)
     accepted = accept(match_rows(firms, candidates))
     final = apply_overrides(accepted, load(spark, base_dir, "name_overrides"), out="final_keyword")
     return final.select("legal_business_name", "city", "state", "final_keyword", "overridden")
@@ -150,7 +150,7 @@ def resume_match_table(spark: SparkSession, base_dir: str, partial: DataFrame) -
     ``partial`` holds rows an earlier stopped run wrote (at least the firm triple, best company,
     best city and state, and score). Overrides are applied again to every row.
     """
-    firms, candidates = _inputs(spark, base_dir)
+    firms, candidates = match_inputs(spark, base_dir)
     trio = ["legal_business_name", "city", "state"]
     done = (partial.select(*trio, "best_company", "best_city", "best_state", "score")
             .dropDuplicates(trio).alias("done"))
@@ -207,7 +207,7 @@ def match_pruning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     Per step (first guess, best match): vendor keys, pairs the joins form, pairs scored, and the number of
     all pairs. The best match itself is the one best_company_match computes.
     """
-    firms, candidates = _inputs(spark, base_dir)
+    firms, candidates = match_inputs(spark, base_dir)
     keys = firms.select(vendor_key("legal_business_name").alias("q")).distinct()
     steps: list[dict] = []
     fuzzy.best_match(keys.select(F.col("q").alias("qid"), "q"), candidates.select("cid", "k", "ord"), report=steps)

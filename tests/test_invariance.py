@@ -30,7 +30,7 @@ def test_rollup_ignores_input_order_and_partitions(spark, odd_dir, partitions):
 
 
 def test_best_match_ignores_input_order_and_partitions(spark, sf0001, partitions):
-    firms, candidates = matching._inputs(spark, sf0001)
+    firms, candidates = matching.match_inputs(spark, sf0001)
     partitions(2)
     plain = _sorted(matching.best_companies(firms, candidates))
     partitions(13)
