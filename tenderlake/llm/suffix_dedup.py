@@ -6,9 +6,10 @@ A byte goes when a string of 50 bytes that covers it also starts in a document w
    equal names, and neighbouring windows mostly share theirs. Names that only one document has are
    dropped, with a bitmap of fixed size: when it fills up, more text than needed goes on, none less.
 2. The remaining stretches of text are dealt out by name and read in its order from Spark's external
-   sort, so a task holds only the stretches of a few names. Equal stretches become one. Prefix doubling
-   ranks their suffixes up to 50 bytes; windows of one rank are equal, and the smallest doc_id among
-   them decides which documents lose them.
+   sort, equal ones next to each other: all but those of the first document are lost whole. Where different
+   stretches are left of a name, prefix doubling ranks their suffixes up to 50 bytes; windows of one rank are
+   equal, and the smallest doc_id among them decides which documents lose them. A name with too many different
+   stretches (a common phrase in ever new surroundings) is dealt out again by its whole windows.
 3. The removed places of each document are merged and cut from its text.
 
 Rows: null and empty texts lose nothing; rows that share a doc_id count as copies of one document; rows
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ from tenderlake.session import cut_lineage, ship_package
 
 LENGTH, GRAM = 50, 24
 MARK_BITS = 28
-#: Windows in one stretch at most, and bytes of stretches ranked together.
-STRETCH, RANKED_BYTES = 64, 4_000_000
+#: Windows in one stretch at most, and stretches ranked together.
+STRETCH, HELD = 64, 50_000
 
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 FACTOR = 0x9E3779B97F4A7C15
@@ -119,63 +121,111 @@ def ranks(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.unique((rank[starts] << 32) | rank[starts + LENGTH - 32], return_inverse=True)[1]
 
 
-def removed_places(table: pa.Table) -> pa.RecordBatch:
-    """Places that documents lose, from all stretches of some names."""
-    coded = table["text"].combine_chunks().dictionary_encode()
-    which, texts = coded.indices.to_numpy(), coded.dictionary
-    ids, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-    first = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(first, which, ids)
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+def batch_of(doc_id: np.ndarray, a: np.ndarray, b: np.ndarray, window: pa.Array | None = None) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": pa.array(doc_id, pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()),
+                            "window": pa.nulls(len(a), pa.binary()) if window is None else window})
+
+
+def first_stretches(table: pa.Table) -> tuple[pa.Table, pa.RecordBatch]:
+    """Of equal stretches next to each other those of the first document; the others lose all their bytes."""
+    table = table.combine_chunks()
+    text, ids, start = table["text"].combine_chunks(), table["doc_id"].to_numpy(), table["start"].to_numpy()
+    new = np.ones(len(ids), bool)
+    new[1:] = ~pc.equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False)
+    later = ids > np.minimum.reduceat(ids, np.flatnonzero(new))[np.cumsum(new) - 1]
+    return table.filter(pa.array(~later)), batch_of(ids[later], start[later], (start + pc.binary_length(text).to_numpy())[later])
+
+
+def placed_windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the stretches, and for each window its place in them, its stretch and its place in the document."""
+    text = table["text"].combine_chunks()
+    offsets = np.frombuffer(text.buffers()[1], np.int32)[text.offset:text.offset + len(text) + 1].astype(np.int64)
     n = np.diff(offsets) - LENGTH + 1
-    owner = np.repeat(np.arange(len(texts)), n)
+    owner = np.repeat(np.arange(len(n)), n)
     place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    rank = ranks(np.frombuffer(texts.buffers()[2], np.uint8)[:offsets[-1]], offsets[owner] + place)
+    data = np.frombuffer(text.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    return data, offsets[owner] - offsets[0] + place, owner, table["start"].to_numpy()[owner] + place
+
+
+def ranked_places(table: pa.Table) -> pa.RecordBatch:
+    """Places that documents lose, from all first stretches of some names."""
+    name, ids = table["name"].to_numpy(), table["doc_id"].to_numpy()
+    if len(name):  # stretches of one document take nothing from each other
+        new = np.concatenate([[True], name[1:] != name[:-1]])
+        edge = np.flatnonzero(new)
+        several = (np.minimum.reduceat(ids, edge) < np.maximum.reduceat(ids, edge))[np.cumsum(new) - 1]
+        table, ids = table.filter(pa.array(several)), ids[several]
+    if not len(ids):
+        return batch_of(ids, ids, ids)
+    data, at, owner, place = placed_windows(table)
+    rank = ranks(data, at)
     earliest = np.full(rank.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, rank, first[owner])
-    lost = earliest[rank] < first[owner]
-    # Runs of windows that even the first document with a stretch loses.
+    np.minimum.at(earliest, rank, ids[owner])
+    lost = earliest[rank] < ids[owner]
     edge = np.flatnonzero(lost & np.concatenate([[True], ~lost[:-1] | (owner[1:] != owner[:-1])]))
     end = np.flatnonzero(lost & np.concatenate([~lost[1:] | (owner[1:] != owner[:-1]), [True]]))
-    later = ids > first[which]  # a later document loses all of it
-    own = np.flatnonzero(~later)
-    runs = np.bincount(owner[edge], minlength=len(texts))
-    row = np.repeat(own, runs[which[own]])
-    run = np.arange(len(row)) - np.repeat(np.cumsum(runs[which[own]]) - runs[which[own]], runs[which[own]]) + (np.cumsum(runs) - runs)[which[row]]
-    a = np.concatenate([start[later], start[row] + place[edge[run]]])
-    b = np.concatenate([start[later] + n[which[later]], start[row] + place[end[run]] + 1]) + LENGTH - 1
-    return pa.record_batch({"doc_id": pa.array(np.concatenate([ids[later], ids[row]])), "a": pa.array(a), "b": pa.array(b)})
+    return batch_of(ids[owner[edge]], place[edge], place[end] + LENGTH)
+
 
+def open_windows(table: pa.Table) -> pa.RecordBatch:
+    """Every window of the stretches with its bytes, for names that are too many to rank in one task."""
+    data, at, owner, place = placed_windows(table)
+    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at])
+    window = pa.Array.from_buffers(pa.binary(LENGTH), len(at), [None, pa.py_buffer(windows)]).cast(pa.binary())
+    return batch_of(table["doc_id"].to_numpy()[owner], place, place + LENGTH, window)
 
-def lost_places(shared: DataFrame) -> DataFrame:
+
+def lost_places(shared: DataFrame, most: int) -> DataFrame:
+    """Places (a, b) that documents lose; where ``window`` is given, they lose it if an earlier document has it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        size = 0
-        for whole in batches:
-            for at in range(0, len(whole), 20_000):
-                batch = whole.slice(at, 20_000)
-                name = batch.column("name").to_numpy()
-                if size >= RANKED_BYTES:
-                    cut = int(np.searchsorted(name, held[-1].column("name")[-1].as_py(), side="right"))
-                    if cut < len(batch):  # the last name held is complete
-                        yield removed_places(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                        held, size, batch = [], 0, batch.slice(cut)
-                held.append(batch)
-                size += batch.column("text").nbytes
-        if held:
-            yield removed_places(pa.Table.from_batches(held))
-
-    return shared.repartition("name").sortWithinPartitions("name").mapInArrow(run, "doc_id long, a long, b long")
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Per document of ``docs`` (doc_id, text): the places it loses and what is left."""
+        held, large = None, None
+
+        def settled(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            cut = 0 if large is None else int(np.searchsorted(table["name"].to_numpy(), large, side="right"))
+            if cut:
+                yield open_windows(table.slice(0, cut))
+            yield ranked_places(table.slice(cut))
+
+        for batch in batches:
+            for at in range(0, len(batch), most):
+                part = pa.Table.from_batches([batch.slice(at, most)])
+                held = part if held is None else pa.concat_tables([held, part])
+                if len(held) < most:
+                    continue
+                held, later = first_stretches(held)
+                yield later
+                name = held["name"].to_numpy()
+                cut = int(np.searchsorted(name, name[-1]))  # the last name may go on
+                yield from settled(held.slice(0, cut))
+                held = held.slice(cut)
+                if len(held) >= most or name[-1] == large:
+                    large = name[-1]
+                    yield open_windows(held)
+                    held = None
+        if held is not None:
+            held, later = first_stretches(held)
+            yield later
+            yield from settled(held)
+
+    # One number to sort by: equal stretches of a name come next to each other.
+    order = F.shiftleft(F.col("name").cast("long"), 32) + F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF))
+    return shared.repartition("name").sortWithinPartitions(order).mapInArrow(run, "doc_id long, a long, b long, window binary")
+
+
+def remove_repeats(docs: DataFrame, most: int = HELD) -> DataFrame:
+    """Per document of ``docs`` (doc_id, text): the places it loses and what is left.
+
+    A task holds about ``most`` different stretches; names that have more are settled window by window.
+    """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     named = docs.filter("doc_id is not null")
     marks = shared_names(named)
     with shuffled_once(docs.sparkSession):  # the stretches outweigh the texts; they are gone before the texts are joined
-        lost = cut_lineage(lost_places(shared_text(named, marks)))
+        lost = cut_lineage(lost_places(shared_text(named, marks), most))
+    windows = lost.filter("window is not null")
+    earlier = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    lost = lost.filter("window is null").drop("window").union(windows.join(earlier, "window").filter("first < doc_id").select("doc_id", "a", "b"))
     places = lost.groupBy("doc_id").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
