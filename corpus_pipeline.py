@@ -31,7 +31,8 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near duplicates."""
     kept = without(docs, link_documents(docs).filter("doc_id != component_id"))
-    return kept.withColumn("_row", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2(F.col("text").cast("binary"), 256)), F.lit(""))).dropDuplicates(["_row"]).drop("_row")
+    row = "_".join(["row", *docs.columns])  # longer than any column's name, so it is none of them
+    return kept.withColumn(row, F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2(F.col("text").cast("binary"), 256)), F.lit(""))).dropDuplicates([row]).drop(row)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
