@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +65,11 @@ def with_probability(labelled: DataFrame) -> DataFrame:
     if true in (0, n):
         return rows.select(*columns, F.lit((true + 1) / (n + 2)).alias("probability"))
     assembler = VectorAssembler(inputCols=[f"sign_{k}" for k in features], outputCol="signs")
-    learner = LogisticRegression(featuresCol="signs", labelCol="label", probabilityCol="both", regParam=0.001)
+    learner = LogisticRegression(featuresCol="signs", labelCol="label", regParam=0.001)
     model = learner.fit(assembler.transform(known.withColumn("label", F.col("same_entity").cast("double"))))
-    return model.transform(assembler.transform(rows)).select(*columns, vector_to_array("both")[1].alias("probability"))
+    # The logistic function of the weighted signs, as a plain expression: rows need no copy of the model.
+    weighted = sum((F.lit(float(w)) * F.col(f"sign_{k}") for k, w in zip(features, model.coefficients, strict=True)), F.lit(float(model.intercept)))
+    return rows.select(*columns, (1 / (1 + F.exp(-weighted))).alias("probability"))
 
 
 def match_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,3 +25,10 @@ def test_probability_follows_the_signs(spark):
     for label in ("true", "false", "cast(null as boolean)"):
         assert all(0 < r.probability < 1 for r in with_probability(matches.selectExpr("*", f"{label} as same_entity")).collect())
     assert with_probability(known.limit(0)).isEmpty()
+
+
+def test_probability_is_a_plain_expression(spark):
+    # A fitted model inside the plan has to be serialised with it, which long sessions could not always do.
+    rows = [(f"Firm {k}", "Reno", "NV", "Firm", "Reno", "NV", 100 if k % 2 else 60, k % 2 == 1) for k in range(40)]
+    matches = spark.createDataFrame(rows, MATCH).selectExpr("*", "accepted as same_entity")
+    assert "UDF" not in with_probability(matches)._jdf.queryExecution().toString()
