@@ -111,3 +111,17 @@ def test_best_match_of_respelled_names(spark):
     cdf = spark.createDataFrame(cs, "cid long, k string, ord long")
     got = {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf).collect()}
     assert got == brute(qs, cs)
+
+
+def test_names_in_many_blocks(spark, monkeypatch):
+    # Made-up names: equal ones, long ones, rare letters, and more of them than a block holds.
+    monkeypatch.setattr(fuzzy, "BLOCK", 16)
+    rng = random.Random(8)
+    names = sorted({"".join(rng.choice("abcde é漢7") for _ in range(rng.choice([3, 9, 70, 130]))).strip() for _ in range(90)})
+    cs = [(i, k, (i * 37) % 1000) for i, k in enumerate(names[::2])]
+    qs = [(f"q{i}", q) for i, q in enumerate(sorted({n[:-1] + rng.choice("ab") for n in names} | set(names[::4])))]
+    qdf = spark.createDataFrame(qs, "qid string, q string")
+    cdf = spark.createDataFrame(cs, "cid long, k string, ord long")
+    assert {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf).collect()} == brute(qs, cs)
+    got = {(r["a"], r["b"], r["score"]) for r in fuzzy.threshold_pairs(cdf.selectExpr("cid as id", "k"), 60).collect()}
+    assert got == {(a, b, s) for _, a, _ in cs for _, b, _ in cs if a < b and (s := ratio(a, b)) >= 60}
