@@ -155,14 +155,32 @@ def void_firms(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.filter(void_rows(table)).select("firm").distinct()
 
 
+def award_summary(joined: DataFrame, dump: DataFrame) -> DataFrame:
+    """Per firm of ``joined``, which has one keyword for each firm: what its rows in the backfilled table add up to.
+
+    The dump's awards are summed up once for each company, and never repeated for each firm that it fills.
+    """
+    real = F.count_if(F.col("year").isNotNull() & (F.col("year") != ""))
+    contract = F.when(F.col("contract_id") != "", F.col("contract_id"))
+    awards = dump.filter(F.col("company").isNotNull()).select("company", F.col("award_year").cast("string").alias("year"), F.col("contract").alias("contract_id"))
+    filling = awards.groupBy("company").agg(F.count(F.lit(1)).alias("rows"), real.alias("awards"), F.countDistinct(contract).alias("contracts"))
+    filled = joined.filter(is_special()).groupBy("firm", "company").agg(F.count(F.lit(1)).alias("times")).join(filling, "company").select(
+        "firm", (F.col("times") * F.col("rows")).alias("n_rows"), (F.col("times") * F.col("awards")).alias("n_awards"), F.col("contracts").alias("n_contracts"))
+    kept = joined.filter(~is_special())
+    counted = kept.groupBy("firm").agg(F.count(F.lit(1)).alias("n_rows"), real.alias("n_awards"), F.lit(0).cast("bigint").alias("n_contracts"))
+    # A contract of a kept row counts unless the dump's awards that fill the same firm have it too.
+    known = joined.filter(is_special()).select("firm", "company").distinct().withColumnRenamed("company", "filler")
+    own = kept.select("firm", contract.alias("contract_id")).filter("contract_id is not null").distinct().join(known, "firm", "left")
+    held = awards.select(F.col("company").alias("filler"), "contract_id").distinct()
+    new = own.join(held, ["filler", "contract_id"], "left_anti").groupBy("firm").agg(F.count(F.lit(1)).alias("n_contracts")).select(
+        "firm", F.lit(0).cast("bigint").alias("n_rows"), F.lit(0).cast("bigint").alias("n_awards"), "n_contracts")
+    return filled.unionByName(counted).unionByName(new).groupBy("firm").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_awards", "n_contracts")])
+
+
 def firm_award_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vendor: award-table rows, real awards, distinct contracts, and whether it is void."""
-    table = backfilled_table(spark, base_dir)
-    real = F.col("year").isNotNull() & (F.col("year") != "")
-    contract = F.when(F.col("contract_id") != "", F.col("contract_id"))
-    return table.groupBy("firm").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(real, F.lit(1))).alias("n_awards"),
-        F.countDistinct(contract).alias("n_contracts")).withColumn("void", F.col("n_awards") == 0)
+    joined = cut_lineage(firm_awards_join(spark, base_dir))
+    return award_summary(joined, load(spark, base_dir, "award_dump")).withColumn("void", F.col("n_awards") == 0)
 
 
 # ---------------------------------------------------------------- review candidates for void firms

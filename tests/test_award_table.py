@@ -51,3 +51,17 @@ def test_amount_text_is_plain_for_large_amounts(spark):
     df = spark.createDataFrame([(v,) for v in values], "a double")
     got = [r[0] for r in df.select(awards.amount_text(F.col("a"))).collect()]
     assert got == [None if v is None else repr(v) for v in values]
+
+
+def test_summary_equals_the_backfilled_table(spark):
+    # Made-up firms: filled from the dump (once, twice, or not at all), with awards of their own, and void ones.
+    none = (None,) * 7
+    joined = spark.createDataFrame([
+        ("a", "X", *none, None), ("a", "X", "", *none[1:], "k1"), ("a", "X", "2001", *none[1:-1], "c1", None), ("a", "X", "2002", *none[1:-1], "own", None),
+        ("b", "X", *none, None), ("c", None, *none, None), ("d", "gone", *none, None), ("e", "Y", "2003", *none[1:-1], "c1", None)], ", ".join(f"{c} string" for c in AWARD_COLUMNS))
+    dump = spark.createDataFrame([("X", 1999, "c1"), ("X", None, "c2"), ("X", 1999, "c1"), ("Y", 1990, ""), (None, 1990, "c9")], "company string, award_year int, contract string")
+    full = dump.selectExpr("*", "'NSF' as agency", "1.0D as award_amount", "'SBIR' as program", "'I' as phase", "'1' as duns")
+    table, _ = awards.backfill(joined, full)
+    expected = table.groupBy("firm").agg(F.count("*"), F.expr("count_if(year != '')"), F.countDistinct(F.when(F.col("contract_id") != "", F.col("contract_id"))))
+    got = awards.award_summary(joined, full)
+    assert _bag(got.collect()) == _bag(expected.collect()) and got.count() == 4
