@@ -125,3 +125,13 @@ def test_names_in_many_blocks(spark, monkeypatch):
     assert {r["qid"]: (r["cid"], r["score"]) for r in fuzzy.best_match(qdf, cdf).collect()} == brute(qs, cs)
     got = {(r["a"], r["b"], r["score"]) for r in fuzzy.threshold_pairs(cdf.selectExpr("cid as id", "k"), 60).collect()}
     assert got == {(a, b, s) for _, a, _ in cs for _, b, _ in cs if a < b and (s := ratio(a, b)) >= 60}
+
+
+def test_a_block_answers_only_for_queries_that_find_a_match():
+    import pyarrow as pa
+
+    left = pa.table({"qid": [1, 2, 3], "q": ["alder works", "birch labs", "zzz"], "t": [80.0, 99.0, 80.0]})
+    right = pa.table({"cid": [7, 8], "k": ["alder work", "cedar labs"], "ord": [7, 8]})
+    got = fuzzy.block_best(left, right).to_pylist()
+    assert [(r["qid"], r["cid"], r["score"]) for r in got] == [(1, 7, 95), (None, None, None)]
+    assert got[1]["formed"] >= got[1]["scored"] == 1
