@@ -195,8 +195,8 @@ def review_candidates(dump: DataFrame) -> DataFrame:
 def ranked_candidates(void: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` candidates per void firm by the weighted scorer (ties: candidate in code-point order).
 
-    The exact pruned top-k of ``tenderlake.operators.topk``: only pairs that can reach a firm's
-    top k are scored, never every firm against every candidate.
+    The exact top-k of ``tenderlake.operators.topk``: pairs are formed inside tasks, and only those that can
+    reach a firm's top k are scored.
     """
     firms = void.select(F.col("firm").alias("qid"), match_key(drop_latin1(normalize_name("firm"))).alias("q")).distinct()
     ranked = topk.top_k(firms, candidates.select(F.col("candidate").alias("cid"), F.col("cand_p").alias("k")), k=k)

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tenderlake.functions.similarity import weighted_ratio
@@ -104,3 +105,31 @@ def test_top_k_with_every_join_salted(spark, monkeypatch):
     cands = sorted({"".join(rng.choice(letters) for _ in range(4)) + " inc" for _ in range(30)})
     queries = [("short", "inc"), ("long", "acme widgets of america inc"), ("mid", "bead inc"), ("odd", "j")]
     assert run(spark, queries, cands) == brute(queries, cands, 5)
+
+
+def test_top_k_in_many_blocks_of_like_names(spark, monkeypatch):
+    from tenderlake.operators import fuzzy
+
+    # Made-up names in clusters of near spellings, so that the k-th best score is anything up to 100; some repeat a word, some are long.
+    monkeypatch.setattr(fuzzy, "BLOCK", 64)
+    rng = random.Random(13)
+    words = ["kestrel", "vantage", "granite", "fathom", "labs", "inc", "llc", "of", "optics", "7", "é漢", "incorporated"]
+    names = {" ".join(rng.choice(words) for _ in range(rng.choice([1, 2, 3, 4, 5, 12]))) for _ in range(40)}
+    for name in sorted(names):
+        for _ in range(rng.choice([0, 2, 8])):
+            at = rng.randrange(len(name))
+            names.add((name[:at] + rng.choice("abz") + name[at + rng.choice([0, 1]):]).strip())
+    names = sorted(names)
+    assert len(names) > 128
+    queries = [(f"q{i}", s) for i, s in enumerate(names[::3] + ["kestrel vantage labs", "kestrel vantage labs", "zq"])]
+    assert run(spark, queries, names) == brute(queries, names, 5)
+
+
+def test_pairs_are_formed_inside_tasks(spark):
+    # However many names share letters, none of their pairs is shuffled or stored: only each query's best are.
+    rng = random.Random(2)
+    names = ["".join(rng.choice("abcdef") for _ in range(12)) for _ in range(400)]
+    block = topk.block_top(5)
+    left = pa.table({"qid": names[:200], "q": names[:200], "score": pa.array([0] * 200, pa.int32()), "last": pa.array([None] * 200, pa.string())})
+    got = block(left, pa.table({"cid": names[200:], "k": names[200:]}))
+    assert got.num_rows == 5 * 200
