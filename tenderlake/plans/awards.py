@@ -71,16 +71,20 @@ def amount_text(c: Column) -> Column:
     return F.when(F.abs(c) >= 1e7, plain).otherwise(c.cast("string"))
 
 
+def dump_awards(dump: DataFrame) -> DataFrame:
+    """The dump's awards as rows of the award table, without a firm."""
+    return dump.filter(F.col("company").isNotNull()).select(
+        "company", F.col("award_year").cast("string").alias("year"), "agency",
+        amount_text(F.col("award_amount")).alias("amount"), "program", "phase", F.lit("").alias("url"),
+        F.col("contract").alias("contract_id"), "duns")
+
+
 def backfill(table: DataFrame, dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace special rows by all dump rows of their company; return (table, rejected specials)."""
     specials = table.filter(is_special())
     keep = table.filter(~is_special())
-    awards = dump.filter(F.col("company").isNotNull()).select(
-        "company", F.col("award_year").cast("string").alias("year"), "agency",
-        amount_text(F.col("award_amount")).alias("amount"), "program", "phase",
-        F.col("contract").alias("contract_id"), "duns")
-    filled = specials.select("firm", "company").join(awards, "company").select(
-        "firm", "company", "year", "agency", "amount", "program", "phase", F.lit("").alias("url"), "contract_id", "duns")
+    awards = dump_awards(dump)
+    filled = specials.select("firm", "company").join(awards, "company").select(*AWARD_COLUMNS)
     rejects = specials.join(awards.select("company").distinct(), "company", "left_anti").select("firm", "company", "url")
     return keep.select(*AWARD_COLUMNS).unionByName(filled), rejects
 

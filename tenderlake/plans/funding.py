@@ -11,20 +11,46 @@ from tenderlake.operators import rollup
 from tenderlake.plans import awards
 from tenderlake.plans.contracts import clean_mods
 from tenderlake.plans.matching import vendor_key
+from tenderlake.schemas import AWARD_COLUMNS
+from tenderlake.session import cut_lineage
 from tenderlake.sources.tables import load
 
 
+def award_totals(rows: DataFrame, by: str) -> DataFrame:
+    """Per ``by``: number of awards, of second phases, their money and the first year; every row of ``rows`` counts."""
+    return rows.groupBy(by).agg(
+        F.count("*").alias("n_awards"), F.count_if(F.col("phase") == "Phase II").alias("n_phase2"),
+        F.sum(values.money("amount")).alias("award_total"), F.min(values.year("year")).alias("first_award_year"))
+
+
+def backfilled_totals(joined: DataFrame, dump: DataFrame) -> DataFrame:
+    """``award_totals`` of each firm in the backfilled award table, repeated rows counted once.
+
+    ``joined``: firms with their awards before the backfill. The awards of a company are summed up once, and
+    never repeated for each firm that they fill.
+    """
+    special, awarded = awards.is_special(), joined.filter("company is not null and company != ''").select(*AWARD_COLUMNS)
+    known, filling = awarded.filter(special).select("firm", "company").distinct(), awards.dump_awards(dump).distinct()
+    kept = awarded.filter(~special)
+    # A kept row may equal one of those that fill its firm.
+    again = known.join(kept.drop("firm").intersect(filling), "company").select(*AWARD_COLUMNS)
+    both = award_totals(kept.subtract(again), "firm").unionByName(known.join(award_totals(filling, "company"), "company").drop("company"))
+    return both.groupBy("firm").agg(*[F.sum(c).alias(c) for c in ("n_awards", "n_phase2", "award_total")], F.min("first_award_year").alias("first_award_year"))
+
+
 def funding_history(rolled: DataFrame, award_table: DataFrame) -> DataFrame:
+    """``vendor_history`` with the rows of ``award_table`` that have the vendor as firm and a company; repeated rows count once."""
+    return vendor_history(rolled, award_totals(award_table.filter("company is not null and company != ''").distinct(), "firm"))
+
+
+def vendor_history(rolled: DataFrame, funded: DataFrame) -> DataFrame:
     """Per vendor of ``rolled`` (the contract rollup): contracts, research awards, money, and the years between.
 
-    Awards are the rows of ``award_table`` with the vendor as firm and a company; repeated rows count once.
-    Amounts and dates that cannot be read are left out of sums and minima, but their rows count.
+    ``funded``: ``award_totals`` by firm. Amounts and dates that cannot be read are left out of sums and minima,
+    but their rows count.
     """
     contracts = rolled.filter("legal_business_name is not null").groupBy(F.col("legal_business_name").alias("firm")).agg(
         F.count("*").alias("n_contracts"), F.sum(values.money("total_obligated_amount")).alias("contract_total"), F.min(values.date("signed_date")).alias("first_signed"))
-    funded = award_table.filter("company is not null and company != ''").distinct().groupBy("firm").agg(
-        F.count("*").alias("n_awards"), F.count_if(F.col("phase") == "Phase II").alias("n_phase2"),
-        F.sum(values.money("amount")).alias("award_total"), F.min(values.year("year")).alias("first_award_year"))
     both = contracts.join(funded, "firm", "left").fillna(0, ["n_awards", "n_phase2", "contract_total", "award_total"])
     return both.select("firm", "n_contracts", "contract_total", "first_signed", "n_awards", "n_phase2", "award_total", "first_award_year",
                        (F.year("first_signed") - F.col("first_award_year")).alias("years_between"))
@@ -32,7 +58,8 @@ def funding_history(rolled: DataFrame, award_table: DataFrame) -> DataFrame:
 
 def firm_funding_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """How earlier research awards led to later contracts, per contract vendor."""
-    return funding_history(rollup.contract_rollup(clean_mods(spark, base_dir)), awards.backfilled_table(spark, base_dir))
+    joined = cut_lineage(awards.firm_awards_join(spark, base_dir))
+    return vendor_history(rollup.contract_rollup(clean_mods(spark, base_dir)), backfilled_totals(joined, load(spark, base_dir, "award_dump")))
 
 
 def transitions(dump: DataFrame, contracts: DataFrame) -> DataFrame:

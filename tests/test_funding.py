@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tenderlake.functions import values
-from tenderlake.plans import funding
+from tenderlake.plans import awards, funding
 
 
 def test_values_read_from_text(spark):
@@ -29,6 +29,20 @@ def test_history_of_each_vendor(spark):
     assert got == {"A": (3, pytest.approx(799.5), date(2018, 3, 1), 3, 2, pytest.approx(200.0), 2012, 6), "B": (1, 1000.0, None, 0, 0, 0.0, None, None)}
 
 
+def test_totals_do_not_repeat_the_dump_for_each_firm(spark):
+    # Made-up firms: A and B are filled by one company, A also keeps awards, one of them equal to a dump row; C has no dump row, D no company.
+    columns = "firm string, company string, year string, agency string, amount string, program string, phase string, url string, contract_id string, duns string"
+    special = [(firm, company, None, None, None, None, None, "u", None, None) for firm, company in (("A", "Alpha"), ("A", "Alpha"), ("B", "Alpha"), ("C", "Gamma"), ("D", None))]
+    kept = [("A", "Alpha", "2010", "NASA", "100.0", "SBIR", "Phase I", "", "c1", None), ("A", "Alpha", "2009", "NASA", "$7", "SBIR", "Phase II", "u2", "c1", None)]
+    joined = spark.createDataFrame(special + kept + kept[1:], columns)
+    dump = spark.createDataFrame([("Alpha", 2010, "NASA", 100.0, "SBIR", "Phase I", "c1", None)] * 2 + [("Alpha", 2012, "Navy", 5.0, "STTR", "Phase II", None, "9"), (None, 1999, "Navy", 5.0, "STTR", "Phase II", None, "9")],
+                                 "company string, award_year int, agency string, award_amount double, program string, phase string, contract string, duns string")
+    got = funding.backfilled_totals(joined, dump)
+    assert sorted(map(tuple, got.collect())) == [("A", 3, 2, 112.0, 2009), ("B", 2, 1, 105.0, 2010)]
+    table, _ = awards.backfill(joined, dump)
+    assert sorted(got.collect()) == sorted(funding.award_totals(table.filter("company is not null").distinct(), "firm").collect())
+
+
 def test_companies_that_went_on(spark):
     dump = spark.createDataFrame(
         [("Alpha, Inc.", "NASA", "Phase I", 2010), ("ALPHA INC", "NASA", "Phase I", 2012), ("Alpha Inc", "NASA", "Phase II", 2010), ("Alpha Inc", "Navy", "Phase II", 2011),
