@@ -51,37 +51,42 @@ def grams(text: bytes) -> Iterator[np.ndarray]:
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
-    """(lang, gram, n) over all texts of ``docs`` (lang, text); rows without text or lang add nothing."""
+    """(lang, gram, n) over all texts of ``docs`` (lang, text); rows without text or lang add nothing.
+
+    With a column ``weight``, which has few different values, a text adds that to ``n`` for each gram instead of 1.
+    """
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        waiting: dict[str, list[np.ndarray]] = {}
+        waiting: dict[tuple[str, float], list[np.ndarray]] = {}
         size = 0
 
         def add() -> None:
-            for lang, parts in waiting.items():
+            for (lang, weight), parts in waiting.items():
                 keys, n = np.unique(np.concatenate(parts), return_counts=True)
+                n = n * weight
                 if lang in total:
                     keys, where = np.unique(np.concatenate([total[lang][0], keys]), return_inverse=True)
-                    n = np.bincount(where, np.concatenate([total[lang][1], n])).astype(np.int64)
+                    n = np.bincount(where, np.concatenate([total[lang][1], n]))
                 total[lang] = keys, n
             waiting.clear()
 
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for lang, weight, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "weight", "text")), strict=True):
                 for part in grams(text):
-                    waiting.setdefault(lang, []).append(part)
+                    waiting.setdefault((lang, weight), []).append(part)
                     size += len(part)
                     if size > 4 * SLICE:
                         add()
                         size = 0
         add()
         for lang, (keys, n) in total.items():
-            yield pa.record_batch({"lang": pa.array([lang] * len(keys)), "gram": pa.array(keys.astype(np.int32)), "n": pa.array(n, pa.int64())})
+            yield pa.record_batch({"lang": pa.array([lang] * len(keys)), "gram": pa.array(keys.astype(np.int32)), "n": pa.array(n, pa.float64())})
 
-    texts = docs.select("lang", F.col("text").cast("binary")).filter("lang is not null and text is not null")
-    return texts.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    weight = F.col("weight") if "weight" in docs.columns else F.lit(1.0)
+    texts = docs.select("lang", F.col("text").cast("binary"), weight.alias("weight")).filter("lang is not null and text is not null")
+    return texts.mapInArrow(count, "lang string, gram int, n double").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -117,9 +122,9 @@ def model(keys: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def language_models(docs: DataFrame) -> dict[str, dict[str, bytes]]:
-    """A model for each language of ``docs``; at most 2^24 entries of eight bytes, some 100,000 in practice."""
+    """A model for each language of ``docs``, from whole counts of 1 and more; at most 2^24 entries of eight bytes, some 100,000 in practice."""
     def fit(group: pa.Table) -> pa.Table:
-        keys, n = group["gram"].to_numpy().astype(np.int64), group["n"].to_numpy().astype(np.int64)
+        keys, n = group["gram"].to_numpy().astype(np.int64), np.maximum(np.rint(group["n"].to_numpy()), 1).astype(np.int64)
         order = np.argsort(keys)
         return pa.table({"lang": [group["lang"][0].as_py()], **{k: pa.array([v.tobytes()], pa.binary()) for k, v in model(keys[order], n[order]).items()}})
 
